@@ -358,3 +358,152 @@ def monthly_growth_calendar(spark, root):
 def category_month_dashboard(spark, root):
     m = Marts(spark, root)
     return sr.category_month_dashboard(m.sales(), m.categories)
+
+
+# Table rules and validation
+
+
+def _raw_sources(spark, root, names=None) -> dict[str, DataFrame]:
+    from starmart.sources.readers import read_sources
+
+    return read_sources(spark, root, names)
+
+
+def primary_key_violations(spark, root):
+    """Repeated or NULL keys of every keyed source (order lines by order and product)."""
+    from starmart.operators.rules import source_key_violations
+
+    return source_key_violations(_raw_sources(spark, root))
+
+
+def foreign_key_violations(spark, root):
+    """Non-NULL references without a parent row, including discontinued products in the fact."""
+    from starmart.operators.rules import foreign_key_violations as check
+    from starmart.operators.rules import source_references
+
+    m = Marts(spark, root)
+    sources = _raw_sources(spark, root)
+    fact = facts.fact_product_sales(m.lines, m.orders, m.products, keyed=False)
+    return check(source_references(sources, m.dim_product, fact))
+
+
+def not_null_violations(spark, root):
+    """NULL counts of the sales fact's seven dimension key columns."""
+    from starmart.operators.rules import FACT_SALES_KEY_COLUMNS
+    from starmart.operators.rules import not_null_violations as check
+
+    return check(Marts(spark, root).sales(), FACT_SALES_KEY_COLUMNS)
+
+
+def type_violations(spark, root):
+    """Over-long text and out-of-range stock counts in the sources."""
+    from starmart.operators.rules import type_violations as check
+
+    names = ["suppliers", "customers", "products", "order_headers", "categories"]
+    return check(_raw_sources(spark, root, names))
+
+
+def source_quality_report(spark, root, out=None):
+    """One validation pass over all sources, written as a table and read back."""
+    from starmart.operators.quality import source_quality_report as report
+    from starmart.session import run_dir
+
+    out = out or run_dir(spark, "source_quality_report")
+    path = f"{out}/source_quality_report"
+    report(_raw_sources(spark, root)).coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def quarantine_order_lines(spark, root, out=None):
+    """Order lines that cannot be loaded cleanly, written to a quarantine table."""
+    from starmart.operators.quality import quarantine_order_lines as judge
+    from starmart.session import run_dir
+
+    out = out or run_dir(spark, "quarantine_order_lines")
+    path = f"{out}/quarantine_order_lines"
+    sources = _raw_sources(spark, root, ["order_details", "order_headers", "products"])
+    judge(sources["order_details"], sources["order_headers"], sources["products"]).write.mode(
+        "overwrite"
+    ).parquet(path)
+    return spark.read.parquet(path)
+
+
+def surrogate_keys(spark, root, start: int = 1):
+    """Order lines numbered start..start+n-1 by order, product, price, quantity, discount."""
+    from starmart.operators.keys import with_surrogate_key
+
+    lines = Marts(spark, root).source("order_details")
+    order = ["order_id", "product_id", "unit_price", "quantity", "discount"]
+    return with_surrogate_key(lines, "line_key", order, start=start)
+
+
+def column_defaults(spark, root, loaded_at=LOADED_AT):
+    """Supplier rows with the declared load-time default filled in."""
+    suppliers = Marts(spark, root).source("suppliers").select("supplier_id", "company_name")
+    return staging.with_defaults(suppliers, {"load_date": staging.timestamp_literal(loaded_at)})
+
+
+# Whole-mart builds (write tables under the session's shared folder)
+
+
+def _warehouse(spark, job, warehouse):
+    from starmart.session import run_dir
+
+    return warehouse or run_dir(spark, job)
+
+
+def load_staging_sources(spark, root, warehouse=None, loaded_at=LOADED_AT):
+    """Stage the six extracts as tables; one row per table with rows read and staged."""
+    from starmart.plans.marts import MartBuild
+
+    build = MartBuild(spark, root, _warehouse(spark, "load_staging_sources", warehouse), loaded_at)
+    return build.load_staging()
+
+
+def build_supplier_mart(spark, root, warehouse=None, loaded_at=LOADED_AT):
+    from starmart.plans import marts
+
+    return marts.build_supplier_mart(
+        spark, root, _warehouse(spark, "build_supplier_mart", warehouse), loaded_at
+    )
+
+
+def build_product_mart(spark, root, warehouse=None, loaded_at=LOADED_AT):
+    from starmart.plans import marts
+
+    return marts.build_product_mart(
+        spark, root, _warehouse(spark, "build_product_mart", warehouse), loaded_at
+    )
+
+
+def build_customer_mart(spark, root, warehouse=None, loaded_at=LOADED_AT):
+    from starmart.plans import marts
+
+    return marts.build_customer_mart(
+        spark, root, _warehouse(spark, "build_customer_mart", warehouse), loaded_at
+    )
+
+
+def build_sales_mart(spark, root, warehouse=None, loaded_at=LOADED_AT):
+    from starmart.plans import marts
+
+    return marts.build_sales_mart(
+        spark, root, _warehouse(spark, "build_sales_mart", warehouse), loaded_at
+    )
+
+
+def build_all_marts(spark, root, warehouse=None, loaded_at=LOADED_AT):
+    from starmart.plans import marts
+
+    return marts.build_all_marts(
+        spark, root, _warehouse(spark, "build_all_marts", warehouse), loaded_at
+    )
+
+
+def publish_reports(spark, root, warehouse=None, loaded_at=LOADED_AT, as_of=AS_OF):
+    """Build all marts, then write every mart report as its own table."""
+    from starmart.plans import marts
+
+    warehouse = _warehouse(spark, "publish_reports", warehouse)
+    marts.build_all_marts(spark, root, warehouse, loaded_at)
+    return marts.publish_reports(marts.MartBuild(spark, root, warehouse, loaded_at), as_of)

@@ -22,7 +22,7 @@ def run_sql(root: str, sql: str):
     try:
         cur = con.execute(sql)
         names = [d[0] for d in cur.description]
-        return names, [tuple(r) for r in cur.fetchall()]
+        return names, [tuple(_norm(v) for v in r) for r in cur.fetchall()]
     finally:
         con.close()
 
