@@ -507,3 +507,72 @@ def publish_reports(spark, root, warehouse=None, loaded_at=LOADED_AT, as_of=AS_O
     warehouse = _warehouse(spark, "publish_reports", warehouse)
     marts.build_all_marts(spark, root, warehouse, loaded_at)
     return marts.publish_reports(marts.MartBuild(spark, root, warehouse, loaded_at), as_of)
+
+
+# Combined, approximate and modelled reports
+
+
+def customer_360(spark, root):
+    from starmart.plans.combined import customer_360 as report
+
+    m = Marts(spark, root)
+    return report(m.orders, m.customers, m.customer_sales, m.sales())
+
+
+def supplier_scorecard(spark, root):
+    from starmart.plans.combined import supplier_scorecard as report
+
+    m = Marts(spark, root)
+    return report(m.suppliers, m.products, m.dim_product, m.supplier_purchases, m.product_sales)
+
+
+def approx_distinct_customers_by_country(spark, root):
+    """Estimated distinct buying customers per customer country (HLL sketch)."""
+    from pyspark.sql import functions as F
+
+    from starmart.operators.approx import approx_distinct
+
+    m = Marts(spark, root)
+    buyers = m.customer_sales.select("customer_id").join(
+        m.customers.select("customer_id", "country"), "customer_id"
+    )
+    return approx_distinct(buyers, "country", "customer_id").orderBy(F.col("country").asc_nulls_last())
+
+
+def approx_line_value_quantiles(spark, root):
+    """Approximate median, 90th and 99th percentile of line value per category."""
+    from pyspark.sql import functions as F
+
+    from starmart.operators.approx import approx_quantiles
+
+    m = Marts(spark, root)
+    values = m.sales().select(
+        "category_id",
+        (F.col("quantity_sold") * F.col("unit_price")).cast("double").alias("value"),
+    ).join(F.broadcast(m.categories.select("category_id", "category_name")), "category_id")
+    return approx_quantiles(values, "category_name", "value").orderBy("category_name")
+
+
+def approx_top_products(spark, root):
+    """Products on at least 1% of all order lines, with their line counts."""
+    from starmart.operators.approx import heavy_hitters
+
+    lines = Marts(spark, root).source("order_details")
+    return heavy_hitters(lines, "product_id", 0.01).orderBy("product_id")
+
+
+def customer_value_clusters(spark, root, k: int = 4):
+    """RFM clusters of buying customers, 1 being the most valuable."""
+    from starmart.operators.clustering import rfm_features, value_clusters
+
+    m = Marts(spark, root)
+    return value_clusters(rfm_features(m.customer_sales, m.customers), k=k)
+
+
+def monthly_sales_forecast(spark, root, horizon: int = 3):
+    """Next months' sales fact totals per category, from the monthly history."""
+    from starmart.operators.forecast import forecast_by_category
+
+    m = Marts(spark, root)
+    monthly = sr.monthly_category_sales(m.sales(), m.categories)
+    return forecast_by_category(monthly, horizon)
