@@ -107,3 +107,40 @@ def extend_dim_date(existing: DataFrame, orders: DataFrame) -> DataFrame:
     """
     wanted = dim_date(orders)
     return wanted.join(F.broadcast(existing.select("date_id")), "date_id", "left_anti")
+
+
+# Reference SQL (DuckDB) over the source tables.
+
+DIM_SUPPLIER_SQL = f"SELECT {', '.join(SUPPLIERS.names)} FROM suppliers"
+
+DIM_CUSTOMER_SQL = f"SELECT {', '.join(CUSTOMERS.names)} FROM customers"
+
+DIM_CATEGORY_SQL = "SELECT category_id, category_name, description FROM categories"
+
+DIM_EMPLOYEE_SQL = "SELECT employee_id, first_name, last_name FROM employees"
+
+DIM_SHIPPER_SQL = "SELECT shipper_id FROM shippers"
+
+DIM_PRODUCT_SQL = """
+SELECT product_id, product_name, supplier_id, category_id, quantity_per_unit, unit_price,
+       CAST(CASE WHEN units_in_stock BETWEEN -32768 AND 32767 THEN units_in_stock END
+            AS SMALLINT) AS units_in_stock
+FROM products WHERE discontinued = false
+"""
+
+
+def calendar_sql(days: str) -> str:
+    """Calendar rows for ``days``, a query with one DATE column ``d``."""
+    return f"""
+SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_id, d AS date,
+       CAST(day(d) AS INTEGER) AS day, CAST(month(d) AS INTEGER) AS month,
+       CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter,
+       CAST(weekofyear(d) AS INTEGER) AS week_of_year
+FROM ({days}) days
+"""
+
+
+DIM_DATE_SQL = calendar_sql(
+    "SELECT CAST(unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY)) AS DATE)"
+    " AS d FROM order_headers"
+)

@@ -415,3 +415,62 @@ def publish_reports(build: MartBuild, as_of) -> DataFrame:
         build.write(f"reports/{name}", ordered)
         counts.append((name, build.row_count(f"reports/{name}")))
     return build.spark.createDataFrame(counts, "report_name string, row_count bigint")
+
+
+# Reference SQL (DuckDB) over the source tables: row counts of the builds.
+
+
+def _build_all_marts_sql() -> str:
+    from starmart.operators import dimensions as d
+    from starmart.operators.facts import (
+        FACT_CUSTOMER_SALES_SQL,
+        FACT_PRODUCT_SALES_SQL,
+        FACT_SALES_SQL,
+        FACT_SUPPLIER_PURCHASES_SQL,
+    )
+    from starmart.sources.staging import LOAD_STAGING_SOURCES_SQL
+
+    kept_supplier_rows = (
+        f"SELECT * FROM ({FACT_SUPPLIER_PURCHASES_SQL}) f WHERE f.supplier_id IS NULL "
+        f"OR f.supplier_id IN (SELECT supplier_id FROM suppliers)"
+    )
+    tables = [
+        ("dim_supplier", d.DIM_SUPPLIER_SQL),
+        ("dim_product", d.DIM_PRODUCT_SQL),
+        ("dim_category", d.DIM_CATEGORY_SQL),
+        ("dim_customer", d.DIM_CUSTOMER_SQL),
+        ("dim_date", d.DIM_DATE_SQL),
+        ("dim_employee", d.DIM_EMPLOYEE_SQL),
+        ("dim_shipper", d.DIM_SHIPPER_SQL),
+        ("fact_supplier_purchases", kept_supplier_rows),
+        ("fact_product_sales", FACT_PRODUCT_SALES_SQL),
+        ("fact_customer_sales", FACT_CUSTOMER_SALES_SQL),
+        ("fact_sales", FACT_SALES_SQL),
+    ]
+    staging = (
+        f"SELECT 'staging_' || CASE table_name WHEN 'order_headers' THEN 'orders' ELSE table_name END "
+        f"AS table_name, rows_staged AS row_count FROM ({LOAD_STAGING_SOURCES_SQL})"
+    )
+    counts = [f"SELECT '{name}' AS table_name, COUNT(*) AS row_count FROM ({sql})" for name, sql in tables]
+    return "\nUNION ALL\n".join([staging] + counts)
+
+
+BUILD_ALL_MARTS_SQL = _build_all_marts_sql()
+
+
+def _publish_reports_sql() -> str:
+    from starmart.plans import customer_reports as cr
+    from starmart.plans import product_reports as pr
+    from starmart.plans import sales_reports as sr
+    from starmart.plans import supplier_reports as spr
+
+    modules = (spr, pr, cr, sr)
+    parts = []
+    for name in REPORTS:
+        constant = f"{name.upper()}_SQL"
+        sql = next(getattr(m, constant) for m in modules if hasattr(m, constant))
+        parts.append(f"SELECT '{name}' AS report_name, COUNT(*) AS row_count FROM ({sql})")
+    return "\nUNION ALL\n".join(parts)
+
+
+PUBLISH_REPORTS_SQL = _publish_reports_sql()

@@ -85,3 +85,33 @@ def with_defaults(df: DataFrame, defaults: dict[str, Column]) -> DataFrame:
     """
     missing = {name: value for name, value in defaults.items() if name not in df.columns}
     return df.withColumns(missing) if missing else df
+
+
+# Reference SQL (DuckDB) over the source tables, for a load at 2026-01-01.
+
+
+def _stage_sql(spec: TableSpec) -> str:
+    cols = []
+    for name, declared in spec.columns:
+        staged = STAGED_TYPES.get((spec.name, name))
+        cols.append(f"CAST({name} AS DECIMAL(7,6)) AS {name}" if staged is not None else name)
+    return (
+        f"SELECT {', '.join(cols)}, TIMESTAMP '2026-01-01 00:00:00' AS load_date FROM {spec.name}"
+    )
+
+
+STAGE_SUPPLIERS_SQL = _stage_sql(SUPPLIERS)
+STAGE_PRODUCTS_SQL = _stage_sql(PRODUCTS)
+STAGE_ORDER_DETAILS_SQL = _stage_sql(ORDER_DETAILS)
+STAGE_ORDERS_SQL = _stage_sql(ORDER_HEADERS)
+STAGE_CATEGORIES_SQL = _stage_sql(CATEGORIES)
+STAGE_CUSTOMERS_SQL = _stage_sql(CUSTOMERS)
+
+COLUMN_DEFAULTS_SQL = (
+    "SELECT supplier_id, company_name, TIMESTAMP '2026-01-01 00:00:00' AS load_date FROM suppliers"
+)
+
+LOAD_STAGING_SOURCES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, COUNT(*) AS rows_read, COUNT(*) AS rows_staged FROM {name}"
+    for name in ("suppliers", "products", "order_details", "order_headers", "categories", "customers")
+)
