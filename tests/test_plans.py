@@ -1,5 +1,8 @@
 """Physical plans: no Python in the hot path, no all-pairs joins, pushed-down scans."""
 
+import contextlib
+import io
+
 import pytest
 
 from conftest import data_root
@@ -7,7 +10,10 @@ from starmart import jobs
 
 
 def plan_of(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 REPORTS = [
@@ -50,5 +56,5 @@ def test_fact_windows_are_partitioned(spark):
     """Windows without a partition run only over per-month or per-bucket tables."""
     df = jobs.fact_sales(spark, data_root("sf0.001"))
     plan = plan_of(df)
-    assert "Window [row_number()" in plan
+    assert "row_number()" in plan
     assert "hashpartitioning(__bucket" in plan
