@@ -42,7 +42,7 @@ def test_reports_stay_in_the_jvm(spark, name):
 def test_dimension_filter_reaches_the_scan(spark):
     df = jobs.dim_product(spark, data_root("sf0.001"))
     plan = plan_of(df)
-    assert "PushedFilters: [IsNotNull(discontinued), EqualTo(discontinued,false)]" in plan
+    assert "PushedFilters: [IsNotNull(discontinued), Not(EqualTo(discontinued,true))]" in plan
 
 
 def test_scans_read_only_needed_columns(spark):
