@@ -8,11 +8,15 @@ The marts use three revenue formulas on purpose and are not expected to
 reconcile: supplier and product facts ignore the discount, the customer fact
 applies it as a rate, and the sales fact subtracts it as an amount of money.
 
-Join strategy.  Order lines are the only table that grows fastest; headers
-are joined on ``order_id`` (no skew: an order has a few lines), products on
+Join strategy.  Order lines are the table that grows fastest; headers are
+joined on ``order_id`` (no skew: an order has a few lines), products on
 ``product_id`` (one product is on about a tenth of all lines, which adaptive
 execution splits as a skewed join, or avoids entirely when the product side
-turns out small enough to broadcast).  Where the fact aggregates, lines are
+turns out small enough to broadcast).  Each dimension is joined to the
+growing fact as a plain scan: without cost statistics Spark estimates a
+join's size as the product of its inputs, so a dimension pre-joined to other
+dimensions would look huge and could make the planner broadcast the fact
+instead.  Where the fact aggregates, lines are
 first pre-aggregated to the product (or product-day) level, so the skewed
 product join sees one row per product instead of every line.  Only the fixed
 reference lists (categories, employees, shippers) and the calendar are
@@ -159,20 +163,28 @@ def fact_customer_sales(
 
     ``net = price*quantity - price*quantity*discount`` per line, summed
     exactly and rounded once, half up, to cents.  A line with a NULL term adds
-    nothing.  ``number_of_transactions`` counts distinct orders.  Headers are
-    joined to customers before the lines, so the customer join (where one
-    customer places a few percent of orders) runs on headers only.
+    nothing.  ``number_of_transactions`` counts distinct orders.
+
+    Lines are first summed per order (a partial aggregate on every task),
+    so the header join and the final aggregate see one row per order and the
+    distinct order count is a plain row count.  Headers are joined to
+    customers before that, so the customer join (where one customer places a
+    few percent of orders) runs on headers only.
     """
     headers = _dated(orders.select("order_id", "customer_id", "order_date"), calendar)
     headers = headers.join(customers.select("customer_id"), "customer_id").select(
         "order_id", "customer_id", "date_id"
     )
-    net = _gross() - _gross() * F.col("discount")
-    joined = lines.select("order_id", net.alias("net"), "quantity").join(headers, "order_id")
+    # gross * (1 - discount) equals gross - gross * discount exactly, with one multiply.
+    net = _gross() * (F.lit(1) - F.col("discount"))
+    per_order = lines.groupBy("order_id").agg(
+        F.sum(net).alias("net"), F.sum("quantity").alias("quantity")
+    )
+    joined = per_order.join(headers, "order_id")
     fact = joined.groupBy("date_id", "customer_id").agg(
         to_money(F.sum("net")).alias("total_amount"),
         F.sum("quantity").cast("int").alias("total_quantity"),
-        F.count_distinct("order_id").cast("int").alias("number_of_transactions"),
+        F.count(F.lit(1)).cast("int").alias("number_of_transactions"),
     )
     return _keyed(fact, "fact_customer_sales_id", keyed)
 
@@ -204,20 +216,6 @@ def _sales_headers(orders, customers, employees, shippers, calendar) -> DataFram
     )
 
 
-def _sales_products(dim_product, categories, suppliers) -> DataFrame:
-    """Product side of the sales fact: active products with dimension-side keys."""
-    products = dim_product.select(
-        "product_id",
-        F.col("category_id").alias("product_category_id"),
-        F.col("supplier_id").alias("product_supplier_id"),
-    )
-    cats = F.broadcast(categories.select("category_id"))
-    sups = suppliers.select("supplier_id")
-    products = products.join(cats, products.product_category_id == cats.category_id, "left")
-    products = products.join(sups, products.product_supplier_id == sups.supplier_id, "left")
-    return products.select("product_id", "category_id", "supplier_id")
-
-
 def fact_sales(
     lines: DataFrame,
     orders: DataFrame,
@@ -242,10 +240,18 @@ def fact_sales(
     value times ``1 - discount`` and the tax is ``tax_rate`` times the total.
     """
     headers = _sales_headers(orders, customers, employees, shippers, calendar)
-    products = _sales_products(dim_product, categories, suppliers)
+    products = dim_product.select(
+        "product_id",
+        F.col("category_id").alias("product_category_id"),
+        F.col("supplier_id").alias("product_supplier_id"),
+    )
+    cats = F.broadcast(categories.select("category_id"))
+    sups = suppliers.select("supplier_id")
     rows = (
         lines.select("order_id", "product_id", "quantity", "unit_price", "discount")
         .join(products, "product_id")
+        .join(cats, F.col("product_category_id") == cats.category_id, "left")
+        .join(sups, F.col("product_supplier_id") == sups.supplier_id, "left")
         .join(headers, "order_id")
     )
     gross = F.col("quantity") * F.col("unit_price")

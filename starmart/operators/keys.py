@@ -51,11 +51,13 @@ def with_row_keys(df: DataFrame, name: str, start: int = 1, buckets: int | None
 
     The order of keys is not meaningful, but it is a pure function of the
     rows: buckets are a hash of all columns, so they are balanced unless one
-    exact row repeats very often.
+    exact row repeats very often.  Inside a bucket rows sort by a second
+    64-bit hash first, which the sorter compares as a single long prefix; the
+    columns themselves only break ties.
     """
     buckets = buckets or _default_buckets(df)
     bucket = F.pmod(F.xxhash64(*df.columns), F.lit(buckets))
-    sort = [F.col(c).asc_nulls_last() for c in df.columns]
+    sort = [F.hash(*df.columns).cast("bigint")] + [F.col(c).asc_nulls_last() for c in df.columns]
     return _number(df, bucket, sort, name, start, buckets)
 
 

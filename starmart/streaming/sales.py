@@ -166,7 +166,7 @@ def stream_customer_spend(lines: DataFrame, orders: DataFrame, customers: DataFr
         "order_id", "customer_id", (F.year("order_date") * 10000 + F.month("order_date") * 100
                                     + F.dayofmonth("order_date")).cast("int").alias("date_id")
     )
-    net = F.col("unit_price") * F.col("quantity") - F.col("unit_price") * F.col("quantity") * F.col("discount")
+    net = F.col("unit_price") * F.col("quantity") * (F.lit(1) - F.col("discount"))
     enriched = lines.select("order_id", net.alias("net")).join(headers, "order_id").select(
         "customer_id",
         "date_id",

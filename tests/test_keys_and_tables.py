@@ -83,7 +83,7 @@ def test_schema_mismatch_stops_a_read(spark, tmp_path):
     )
     bad.write.parquet(str(folder / "categories.parquet"))
     with pytest.raises(SchemaMismatch):
-        read_source(spark, str(folder), "categories")
+        read_source(spark, str(folder), "categories", verify=True)
 
 
 def test_defaults_fill_only_missing_columns(spark):
