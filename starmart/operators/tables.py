@@ -22,6 +22,10 @@ class KeyViolation(ValueError):
     """A batch repeats a key, or holds a key that the table already has."""
 
 
+class ReferenceViolation(ValueError):
+    """A fact holds a key that its dimension does not have."""
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None when no table has been written there."""
     try:
@@ -40,6 +44,20 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
+def write_checked(df: DataFrame, path: str, references, partition_by=None) -> None:
+    """Replace the table at ``path`` with ``df`` unless a reference is broken.
+
+    ``references`` are :class:`starmart.operators.rules.Reference` checks
+    over ``df``; any orphan refuses the write before anything is written.
+    """
+    from starmart.operators.rules import foreign_key_violations
+
+    orphans = foreign_key_violations(references).limit(5).collect()
+    if orphans:
+        raise ReferenceViolation(f"orphan keys, nothing written: {[tuple(r) for r in orphans]}")
+    replace_table(df, path, partition_by)
+
+
 def check_keys(batch: DataFrame, key: list[str], existing: DataFrame | None = None) -> None:
     """Raise :class:`KeyViolation` if ``batch`` repeats a key or reuses an existing one."""
     repeated = primary_key_violations(batch, key, "batch").limit(1).collect()

@@ -24,7 +24,7 @@ from starmart.operators import dimensions as dims
 from starmart.operators import facts
 from starmart.operators import quality, rules
 from starmart.operators.keys import with_row_keys
-from starmart.operators.tables import read_table, replace_table, swap_in
+from starmart.operators.tables import ReferenceViolation, read_table, replace_table, swap_in
 from starmart.sources import staging
 from starmart.sources.readers import check_schema, read_source, source_path
 from starmart.sources.schemas import SOURCES, STAGED_SOURCES
@@ -49,10 +49,6 @@ FACT_TABLES = [
 ]
 
 
-class ReferenceViolation(ValueError):
-    """A fact holds a key that its dimension does not have."""
-
-
 class MartBuild:
     """Builds the marts of one source folder into one warehouse folder."""
 

@@ -131,3 +131,19 @@ def test_customer_360_covers_every_customer(spark, root):
     assert set(by_id) == {1, 2, 3, 4, 5}
     assert by_id[5].orders == 0 and by_id[5].customer_segment is None and by_id[5].sales_lines == 0
     assert by_id[1].orders == 3 and by_id[1].customer_segment == "VIP"
+
+
+def test_checked_write_refuses_discontinued_orphans(spark, root, tmp_path):
+    from starmart.operators.rules import Reference
+    from starmart.operators.tables import ReferenceViolation, read_table, write_checked
+
+    m = jobs.Marts(spark, root)
+    everything = jobs.fact_product_sales_all(spark, root)
+    path = str(tmp_path / "fact")
+    ref = Reference("fact.product_id", everything, "product_id", m.dim_product, "product_id")
+    with pytest.raises(ReferenceViolation):
+        write_checked(everything, path, [ref])
+    assert read_table(spark, path) is None
+    active = jobs.fact_product_sales(spark, root)
+    write_checked(active, path, [Reference("fact.product_id", active, "product_id", m.dim_product, "product_id")])
+    assert spark.read.parquet(path).count() == 6
