@@ -28,25 +28,35 @@ def _table_profile(name: str, df: DataFrame) -> DataFrame:
     ).select(F.lit(name).alias("table_name"), "*")
 
 
-def source_quality_report(sources: dict[str, DataFrame]) -> DataFrame:
+def source_quality_report(
+    sources: dict[str, DataFrame],
+    key_violations: DataFrame | None = None,
+    reference_violations: DataFrame | None = None,
+    type_violations: DataFrame | None = None,
+) -> DataFrame:
     """One row per source table summarising key, reference, length and NULL problems.
 
     Columns: table_name, rows, repeated_rows, key_problems, orphan_rows,
-    too_long_values, out_of_range_values, null_cells.
+    too_long_values, out_of_range_values, null_cells.  Already computed
+    rule reports (for example tables written by the same build) can be
+    passed in instead of being computed again.
     """
     profiles = reduce(
         lambda a, b: a.unionByName(b), [_table_profile(n, df) for n, df in sources.items()]
     )
-    keys = rules.source_key_violations(sources).groupBy("table_name").agg(
-        F.sum("row_count").alias("key_problems")
-    )
+    if key_violations is None:
+        key_violations = rules.source_key_violations(sources)
+    if reference_violations is None:
+        reference_violations = rules.foreign_key_violations(rules.source_references(sources))
+    if type_violations is None:
+        type_violations = rules.type_violations(sources)
+    keys = key_violations.groupBy("table_name").agg(F.sum("row_count").alias("key_problems"))
     orphans = (
-        rules.foreign_key_violations(rules.source_references(sources))
-        .select(F.split("reference", r"\.")[0].alias("table_name"), "row_count")
+        reference_violations.select(F.split("reference", r"\.")[0].alias("table_name"), "row_count")
         .groupBy("table_name")
         .agg(F.sum("row_count").alias("orphan_rows"))
     )
-    types = rules.type_violations(sources).groupBy(
+    types = type_violations.groupBy(
         "table_name"
     ).agg(
         F.sum(F.when(F.col("rule") == "too_long", F.col("violation_count"))).alias("too_long_values"),

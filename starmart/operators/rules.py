@@ -82,6 +82,37 @@ def foreign_key_violations(references: list[Reference]) -> DataFrame:
     return _union(frames)
 
 
+def key_column_violations(fact: DataFrame, checks: list[tuple[str, DataFrame, str]], name: str) -> DataFrame:
+    """Orphan keys of several fact columns, found in one pass over the fact.
+
+    ``checks`` holds (fact column, dimension, dimension column).  The fact's
+    key columns are unpivoted to (column, value) pairs and counted with a
+    partial aggregate, then anti-joined once to the union of the dimension
+    keys.  Columns: reference ('<name>.<column>'), missing_id, row_count.
+    """
+    pairs = F.array(
+        *[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("missing_id"))
+            for c, _, _ in checks
+        ]
+    )
+    used = (
+        fact.select(F.inline(pairs))
+        .where(F.col("missing_id").isNotNull())
+        .groupBy("column_name", "missing_id")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+    )
+    keys = _union(
+        [
+            dim.select(F.lit(c).alias("column_name"), F.col(dc).cast("bigint").alias("missing_id"))
+            for c, dim, dc in checks
+        ]
+    )
+    return used.join(keys, ["column_name", "missing_id"], "left_anti").select(
+        F.concat(F.lit(f"{name}."), F.col("column_name")).alias("reference"), "missing_id", "row_count"
+    )
+
+
 def not_null_violations(df: DataFrame, columns: list[str]) -> DataFrame:
     """NULL count of each required column, including columns without NULLs.
 

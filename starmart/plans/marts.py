@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import dimensions as dims
@@ -57,6 +57,7 @@ class MartBuild:
         self.root = root
         self.warehouse = warehouse.rstrip("/")
         self.loaded_at = loaded_at
+        self.counts: dict[str, int] = {}
 
     # tables
     def path(self, name: str) -> str:
@@ -65,11 +66,16 @@ class MartBuild:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def write(self, name: str, df: DataFrame, partition_by=None) -> None:
-        replace_table(df, self.path(name), partition_by)
+    def write(self, name: str, df: DataFrame, partition_by=None, path: str | None = None) -> None:
+        """Replace table ``name``; its row count is observed during the write itself."""
+        seen = Observation(f"rows_{name}")
+        replace_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), path or self.path(name), partition_by)
+        self.counts[name] = seen.get["rows"]
 
     def row_count(self, name: str) -> int:
-        return self.table(name).count()
+        if name not in self.counts:
+            self.counts[name] = self.table(name).count()
+        return self.counts[name]
 
     # staging
     def load_staging(self) -> DataFrame:
@@ -85,9 +91,10 @@ class MartBuild:
         sources = {name: read_source(self.spark, self.root, name) for name in STAGED_SOURCES}
         counts = []
         for name, table in STAGED_SOURCES.items():
-            staged = staging.stage(sources[name], SOURCES[name], self.loaded_at)
-            self.write(table, staged)
-            counts.append((name, sources[name].count(), self.row_count(table)))
+            read = Observation(f"read_{name}")
+            observed = sources[name].observe(read, F.count(F.lit(1)).alias("rows"))
+            self.write(table, staging.stage(observed, SOURCES[name], self.loaded_at))
+            counts.append((name, read.get["rows"], self.row_count(table)))
         self.write(
             "staging_type_violations",
             rules.type_violations({n: self.staged(n) for n in STAGED_SOURCES}).coalesce(1),
@@ -183,8 +190,8 @@ class MartBuild:
         )
 
     def sales_key_violations(self, fact: DataFrame) -> DataFrame:
-        refs = [
-            rules.Reference(f"fact_sales.{column}", fact, column, self.table(dim), column)
+        checks = [
+            (column, self.table(dim), column)
             for column, dim in [
                 ("date_id", "dim_date"),
                 ("customer_id", "dim_customer"),
@@ -195,7 +202,7 @@ class MartBuild:
                 ("supplier_id", "dim_supplier"),
             ]
         ]
-        return rules.foreign_key_violations(refs)
+        return rules.key_column_violations(fact, checks, "fact_sales")
 
     def write_sales_fact(self) -> None:
         """Line-level sales fact partitioned by order year, checked before it is published.
@@ -208,7 +215,7 @@ class MartBuild:
             "order_year", F.call_function("div", F.col("date_id"), F.lit(10000)).cast("int")
         )
         staged_path = self.path(f"_work_fact_sales_{uuid.uuid4().hex}")
-        replace_table(keyed, staged_path, ["order_year"])
+        self.write("fact_sales", keyed, ["order_year"], path=staged_path)
         written = self.spark.read.parquet(staged_path)
         bad = self.sales_key_violations(written).limit(5).collect()
         if bad:
@@ -258,13 +265,19 @@ class MartBuild:
     def write_validations(self) -> None:
         """Source validation reports, kept as tables next to the marts."""
         sources = {name: read_source(self.spark, self.root, name) for name in SOURCES}
-        self.write("source_quality_report", quality.source_quality_report(sources).coalesce(1))
         self.write("primary_key_violations", rules.source_key_violations(sources))
         self.write(
             "foreign_key_violations",
             rules.foreign_key_violations(rules.source_references(sources)),
         )
         self.write("type_violations", rules.type_violations(sources).coalesce(1))
+        report = quality.source_quality_report(
+            sources,
+            self.table("primary_key_violations"),
+            self.table("foreign_key_violations"),
+            self.table("type_violations"),
+        )
+        self.write("source_quality_report", report.coalesce(1))
 
 
 def build_supplier_mart(spark, root, warehouse, loaded_at=LOADED_AT) -> DataFrame:
