@@ -9,8 +9,9 @@ task retry after a lost executor).  Both builders here instead:
    a table of one row per bucket, to get each bucket's first key,
 3. number the rows inside each bucket by sorting on every column.
 
-The input is shuffled once (by bucket); the count and the numbering both read
-that one shuffle.  Rows that tie on every column are identical, so which of
+The input is shuffled once (by bucket); the bucket sizes are the largest row
+number of each bucket, so the count and the numbering both read that one
+shuffle.  Rows that tie on every column are identical, so which of
 them gets which key does not matter: the set of (key, row) pairs is fixed.
 """
 
@@ -30,16 +31,21 @@ def _default_buckets(df: DataFrame) -> int:
 
 def _number(df: DataFrame, bucket: Column, sort: list[Column], name: str, start: int, buckets: int):
     data_columns = df.columns
+    # A non-nullable bucket keeps the optimizer from inferring an IS NOT NULL
+    # filter for one branch only, which would stop the two uses sharing a shuffle.
+    bucket = F.coalesce(bucket, F.lit(0))
     parted = df.withColumn(_BUCKET, bucket).repartition(buckets, _BUCKET)
-    counts = parted.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("n"))
+    numbered = parted.withColumn(
+        _ROW, F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*sort))
+    )
+    # The bucket sizes come from the numbered rows themselves, so both uses
+    # read the same shuffle instead of computing the input twice.
+    counts = numbered.groupBy(_BUCKET).agg(F.max(_ROW).cast("bigint").alias("n"))
     # One row per bucket: the window over it is bounded by ``buckets``.
     before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         _BUCKET, F.coalesce(F.sum("n").over(before), F.lit(0)).alias(_OFFSET)
     )
-    numbered = parted.withColumn(
-        _ROW, F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*sort))
-    )
     key = (F.lit(start - 1) + F.col(_OFFSET) + F.col(_ROW)).cast("bigint")
     return numbered.join(F.broadcast(offsets), _BUCKET).select(
         key.alias(name), *data_columns
