@@ -78,27 +78,35 @@ def with_surrogate_key(
 
     Every column of ``order_by`` sorts ascending with NULLs last, and the
     remaining columns break ties, so keys are exactly ``start .. start+n-1``.
-    Buckets are equal-width ranges of the first (numeric) order column, found
-    with one min/max aggregate; NULLs of that column go to the last bucket.
-    Dense ascending ids, such as order ids, give balanced buckets.
+
+    Rows are range-partitioned on the whole sort key (Spark samples the
+    boundaries), so a first-column value holding a large share of rows is
+    split across partitions by the later columns; only exact repeats of one
+    row stay together.  Each partition is sorted and its rows are numbered in
+    order; the numbered rows are checkpointed to the shared checkpoint folder
+    so that the per-partition counts and the positions come from the same
+    materialised partitioning, and a lost executor cannot reshuffle them.
     """
     buckets = buckets or _default_buckets(df)
-    first = order_by[0]
-    low, high = df.agg(F.min(first), F.max(first)).first()
     rest = [c for c in df.columns if c not in order_by]
     sort = [F.col(c).asc_nulls_last() for c in list(order_by) + rest]
-    if low is None:
-        bucket = F.lit(0)
-    else:
-        span = F.call_function(
-            "width_bucket",
-            F.col(first).cast("double"),
-            F.lit(float(low)),
-            F.lit(float(high) + 1.0),
-            F.lit(buckets),
-        )
-        bucket = F.when(F.col(first).isNull(), F.lit(buckets + 2)).otherwise(span)
-    return _number(df, bucket, sort, name, start, buckets)
+    ranged = df.repartitionByRange(buckets, *sort).sortWithinPartitions(*sort)
+    positioned = ranged.select(
+        "*",
+        F.spark_partition_id().cast("bigint").alias(_BUCKET),
+        F.monotonically_increasing_id().alias(_ROW),
+    ).checkpoint(eager=True)
+    counts = positioned.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("n"))
+    # One row per partition: the window over it is bounded by ``buckets``.
+    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        _BUCKET, F.coalesce(F.sum("n").over(before), F.lit(0)).alias(_OFFSET)
+    )
+    # monotonically_increasing_id puts the partition id in the upper 31 bits
+    # and the row's index within its partition in the lower 33.
+    index = F.col(_ROW) - F.shiftleft(F.col(_BUCKET), 33)
+    key = (F.lit(start) + F.col(_OFFSET) + index).cast("bigint")
+    return positioned.join(F.broadcast(offsets), _BUCKET).select(key.alias(name), *df.columns)
 
 
 def next_key(existing: DataFrame, name: str) -> int:

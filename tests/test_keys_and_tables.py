@@ -1,6 +1,7 @@
 """Surrogate keys, checked appends and keyed merges."""
 
 import pytest
+from pyspark.sql import functions as F
 from conftest import data_root
 from starmart.operators.keys import with_row_keys, with_surrogate_key
 from starmart.operators.tables import KeyViolation, append_table, merge_table
@@ -94,3 +95,20 @@ def test_defaults_fill_only_missing_columns(spark):
     assert kept.first().load_date is None
     filled = with_defaults(df.drop("load_date"), {"load_date": timestamp_literal("2026-01-01 00:00:00")})
     assert str(filled.first().load_date) == "2026-01-01 00:00:00"
+
+
+def test_ordered_keys_on_a_hot_first_column(spark):
+    # Made-up lines: order 7 holds a third of all rows, with distinct products.
+    rows = [(7, p, p % 5) for p in range(600)] + [(o, o % 11, 1) for o in range(1200)]
+    df = spark.createDataFrame(rows, "order_id bigint, product_id bigint, quantity int")
+    keyed = with_surrogate_key(df.repartition(5), "k", ["order_id", "product_id", "quantity"], buckets=8)
+    got = [tuple(r) for r in keyed.orderBy("k").collect()]
+    expected = [(i + 1,) + row for i, row in enumerate(sorted(rows))]
+    assert got == expected
+    sizes = (
+        df.repartitionByRange(8, "order_id", "product_id", "quantity")
+        .groupBy(F.spark_partition_id())
+        .count()
+        .collect()
+    )
+    assert max(r["count"] for r in sizes) < 0.3 * len(rows)
