@@ -24,9 +24,26 @@ RECOMMENDED_CONF = {
 }
 
 
-def configure(spark: SparkSession) -> SparkSession:
+# Target bytes per shuffle partition when sizing from the input volume.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def configure(spark: SparkSession, input_bytes: int | None = None) -> SparkSession:
+    """Apply the recommended settings; size shuffles from ``input_bytes`` when given.
+
+    With the input volume known, ``spark.sql.shuffle.partitions`` (also the
+    number of surrogate-key buckets) is set so that a shuffle partition holds
+    about 256 MB, and adaptive execution starts from that many partitions
+    and coalesces small ones.  Scans read up to 256 MB per task.
+    """
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
+    if input_bytes:
+        partitions = max(200, -(-input_bytes // PARTITION_BYTES))
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(partitions))
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(PARTITION_BYTES))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(PARTITION_BYTES))
     return spark
 
 
