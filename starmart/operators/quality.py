@@ -13,13 +13,17 @@ from starmart.operators import rules
 def _table_profile(name: str, df: DataFrame) -> DataFrame:
     """rows, repeated_rows and null_cells of one table in a single shuffle.
 
-    Identical rows are grouped (with partial aggregation on every task), so
-    the distinct count, the row count and the NULL cells all come from one
-    aggregate.
+    Rows are grouped by two independent 64-bit hashes of the whole row
+    rather than by the row itself, so the shuffle carries 16 bytes per row
+    whatever the table's width (two different rows collide with probability
+    about 2**-128 per pair).  Partial aggregation on every task collapses
+    repeats before the shuffle; NULL cells are summed in the same pass.
     """
     nulls = reduce(lambda a, b: a + b, [F.col(c).isNull().cast("bigint") for c in df.columns])
-    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")).select(
-        "n", (F.col("n") * nulls).alias("null_cells")
+    first = F.xxhash64(*df.columns)
+    second = F.xxhash64(F.lit("second"), *df.columns)
+    distinct = df.groupBy(first.alias("h1"), second.alias("h2")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(nulls).alias("null_cells")
     )
     return distinct.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
