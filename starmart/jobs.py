@@ -576,3 +576,18 @@ def monthly_sales_forecast(spark, root, horizon: int = 3):
     m = Marts(spark, root)
     monthly = sr.monthly_category_sales(m.sales(), m.categories)
     return forecast_by_category(monthly, horizon)
+
+
+def late_aware_daily_sales(spark, root):
+    """Daily orders and line value over the whole history, late and undated orders set aside."""
+    from starmart.plans.late_orders import late_aware_daily_sales as report
+
+    m = Marts(spark, root)
+    return report(m.source("order_headers"), m.source("order_details"))
+
+
+def shipping_performance(spark, root):
+    """Orders, shipments, late shipments and mean days to ship per shipper and month."""
+    from starmart.plans.shipping_reports import shipping_performance as report
+
+    return report(Marts(spark, root).orders)
