@@ -26,12 +26,27 @@ class ReferenceViolation(ValueError):
     """A fact holds a key that its dimension does not have."""
 
 
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    return hadoop_path.getFileSystem(conf), hadoop_path
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists at ``path`` (checked on the file system, no read)."""
+    fs, hadoop_path = _filesystem(spark, path)
+    return bool(fs.exists(hadoop_path))
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None when no table has been written there."""
+    if not table_exists(spark, path):
+        return None
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
-        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
+        if "UNABLE_TO_INFER_SCHEMA" in str(error):
             return None
         raise
 
@@ -87,10 +102,8 @@ def append_table(batch: DataFrame, path: str, key: list[str]) -> None:
 def swap_in(spark: SparkSession, source: str, target: str) -> None:
     """Rename the finished table ``source`` to ``target``, moving an old one aside."""
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    src = jvm.org.apache.hadoop.fs.Path(source)
+    fs, src = _filesystem(spark, source)
     dst = jvm.org.apache.hadoop.fs.Path(target)
-    fs = src.getFileSystem(conf)
     if fs.exists(dst):
         old = jvm.org.apache.hadoop.fs.Path(f"{target}.replaced-{uuid.uuid4().hex}")
         if not fs.rename(dst, old):

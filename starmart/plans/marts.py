@@ -231,10 +231,11 @@ class MartBuild:
 
         Returns False, writing nothing, when the batch log already holds
         ``batch_id``.  Otherwise the calendar is extended to the batch's
-        order dates, the batch's rows get keys after the largest existing
-        key, and they are written into the batch's own partition (replacing
+        order dates, the batch's rows get keys after the largest key in the
+        log, and they are written into the batch's own partition (replacing
         it if an earlier attempt stopped before logging).  Existing rows are
-        never rewritten.
+        never rewritten.  The log keeps each batch's highest key, so finding
+        the next key reads the log, not the fact.
         """
         log = read_table(self.spark, self.path("_loaded_batches"))
         if log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count():
@@ -245,20 +246,19 @@ class MartBuild:
         else:
             new_days = dims.extend_dim_date(calendar, orders)
             new_days.write.mode("append").parquet(self.path("dim_date"))
-        fact_path = self.path("fact_sales")
-        existing = read_table(self.spark, fact_path)
-        start = 1
-        if existing is not None:
-            others = existing.where(F.col("load_batch") != batch_id)
-            top = others.agg(F.max("sales_id")).first()[0]
-            start = 1 if top is None else int(top) + 1
+        top = None if log is None else log.agg(F.max("last_key")).first()[0]
+        start = 1 if top is None else int(top) + 1
         rows = with_row_keys(self.sales_rows(lines, orders), "sales_id", start=start)
-        rows.withColumn("load_batch", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("load_batch").parquet(fact_path)
-        self.spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(
-            self.path("_loaded_batches")
-        )
+        written = Observation(f"batch_{batch_id}")
+        rows.withColumn("load_batch", F.lit(batch_id)).observe(
+            written, F.count(F.lit(1)).alias("rows")
+        ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "load_batch"
+        ).parquet(self.path("fact_sales"))
+        last_key = start - 1 + written.get["rows"]
+        self.spark.createDataFrame(
+            [(batch_id, last_key)], "batch_id string, last_key bigint"
+        ).write.mode("append").parquet(self.path("_loaded_batches"))
         return True
 
     # validations
