@@ -138,9 +138,11 @@ def fact_product_sales(
     headers = _dated(orders.select("order_id", "order_date"), calendar).select(
         "order_id", "date_id"
     )
+    # Only the product's presence matters (the key comes from the line), so
+    # the product join is a semi join: a key set, never a row multiplier.
     fact = (
         lines.select("order_id", "product_id", "quantity", "unit_price")
-        .join(products.select("product_id"), "product_id")
+        .join(products.select("product_id"), "product_id", "left_semi")
         .join(headers, "order_id")
         .select(
             "date_id",
