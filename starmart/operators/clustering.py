@@ -14,6 +14,8 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.session import materialize
+
 
 def rfm_features(customer_fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Per buying customer: recency_days, frequency (orders) and monetary (net spend).
@@ -41,7 +43,7 @@ def value_clusters(
     features: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 50, tol: float = 1e-6
 ) -> DataFrame:
     """Assign each customer a cluster 1..k; 1 has the highest mean net spend."""
-    prepared = features.select(
+    prepared = materialize(features).select(
         "*",
         F.log1p(F.col("recency_days").cast("double")).alias("r"),
         F.log1p(F.col("frequency").cast("double")).alias("f"),

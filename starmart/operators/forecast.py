@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.session import materialize
+
 MAD_SCALE = 1.4826  # makes the median absolute deviation estimate a normal sigma
 CLIP = 3.0
 
@@ -45,7 +47,7 @@ def forecast_by_category(monthly: DataFrame, horizon: int = 3) -> DataFrame:
         (F.col("year") * 12 + F.col("month") - 1).cast("int").alias("t"),
         F.col("total_sales").cast("double").alias("y"),
     ).where(F.col("y").isNotNull())
-    data = _clipped(data)
+    data = materialize(_clipped(data))
     fit = data.groupBy("category_name").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("t").alias("sx"),

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.session import materialize
+
 _BUCKET = "__bucket"
 _OFFSET = "__offset"
 _ROW = "__row"
@@ -91,11 +93,13 @@ def with_surrogate_key(
     rest = [c for c in df.columns if c not in order_by]
     sort = [F.col(c).asc_nulls_last() for c in list(order_by) + rest]
     ranged = df.repartitionByRange(buckets, *sort).sortWithinPartitions(*sort)
-    positioned = ranged.select(
-        "*",
-        F.spark_partition_id().cast("bigint").alias(_BUCKET),
-        F.monotonically_increasing_id().alias(_ROW),
-    ).checkpoint(eager=True)
+    positioned = materialize(
+        ranged.select(
+            "*",
+            F.spark_partition_id().cast("bigint").alias(_BUCKET),
+            F.monotonically_increasing_id().alias(_ROW),
+        )
+    )
     counts = positioned.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("n"))
     # One row per partition: the window over it is bounded by ``buckets``.
     before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
