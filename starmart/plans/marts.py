@@ -16,6 +16,7 @@ way is replaced rather than doubled.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +50,18 @@ FACT_TABLES = [
 ]
 
 
+# Independent writes submitted at once; Spark's scheduler runs their jobs side
+# by side, so small dimension and report writes do not leave executors idle.
+CONCURRENT_WRITES = 4
+
+
+def in_parallel(*steps):
+    """Run independent build steps on threads; re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
+
+
 class MartBuild:
     """Builds the marts of one source folder into one warehouse folder."""
 
@@ -89,12 +102,17 @@ class MartBuild:
         for name in STAGED_SOURCES:
             check_schema(self.spark.read.parquet(source_path(self.root, name)).schema, SOURCES[name])
         sources = {name: read_source(self.spark, self.root, name) for name in STAGED_SOURCES}
-        counts = []
-        for name, table in STAGED_SOURCES.items():
-            read = Observation(f"read_{name}")
-            observed = sources[name].observe(read, F.count(F.lit(1)).alias("rows"))
+        reads = {}
+
+        def stage_one(name, table):
+            reads[name] = Observation(f"read_{name}")
+            observed = sources[name].observe(reads[name], F.count(F.lit(1)).alias("rows"))
             self.write(table, staging.stage(observed, SOURCES[name], self.loaded_at))
-            counts.append((name, read.get["rows"], self.row_count(table)))
+
+        in_parallel(*[lambda n=n, t=t: stage_one(n, t) for n, t in STAGED_SOURCES.items()])
+        counts = [
+            (name, reads[name].get["rows"], self.row_count(table)) for name, table in STAGED_SOURCES.items()
+        ]
         self.write(
             "staging_type_violations",
             rules.type_violations({n: self.staged(n) for n in STAGED_SOURCES}).coalesce(1),
@@ -121,8 +139,7 @@ class MartBuild:
             "dim_employee": lambda: dims.dim_employee(self.reference("employees")),
             "dim_shipper": lambda: dims.dim_shipper(self.reference("shippers")),
         }
-        for name in names:
-            self.write(name, builders[name]())
+        in_parallel(*[lambda n=n: self.write(n, builders[n]()) for n in names])
 
     def write_stock_report(self) -> None:
         """Stock values that do not fit the product dimension's smallint."""
@@ -265,12 +282,14 @@ class MartBuild:
     def write_validations(self) -> None:
         """Source validation reports, kept as tables next to the marts."""
         sources = {name: read_source(self.spark, self.root, name) for name in SOURCES}
-        self.write("primary_key_violations", rules.source_key_violations(sources))
-        self.write(
-            "foreign_key_violations",
-            rules.foreign_key_violations(rules.source_references(sources)),
+        in_parallel(
+            lambda: self.write("primary_key_violations", rules.source_key_violations(sources)),
+            lambda: self.write(
+                "foreign_key_violations",
+                rules.foreign_key_violations(rules.source_references(sources)),
+            ),
+            lambda: self.write("type_violations", rules.type_violations(sources).coalesce(1)),
         )
-        self.write("type_violations", rules.type_violations(sources).coalesce(1))
         report = quality.source_quality_report(
             sources,
             self.table("primary_key_violations"),
@@ -324,13 +343,13 @@ def build_all_marts(spark, root, warehouse, loaded_at=LOADED_AT) -> DataFrame:
     """
     build = MartBuild(spark, root, warehouse, loaded_at)
     build.load_staging()
-    build.write_validations()
-    build.write_dimensions()
-    build.write_stock_report()
-    build.write_supplier_fact()
-    build.write_product_fact()
-    build.write_customer_fact()
-    build.write_sales_fact()
+    in_parallel(build.write_validations, build.write_dimensions, build.write_stock_report)
+    in_parallel(
+        build.write_supplier_fact,
+        build.write_product_fact,
+        build.write_customer_fact,
+        build.write_sales_fact,
+    )
     counts = [(name, build.row_count(name)) for name in STAGING_TABLES + DIMENSION_TABLES + FACT_TABLES]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
@@ -418,11 +437,13 @@ def publish_reports(build: MartBuild, as_of) -> DataFrame:
     order (taken right after its sort, so it follows the sorted partitions),
     because a Parquet scan does not return rows in a fixed order.
     """
-    counts = []
-    for name, report in mart_reports(build, as_of).items():
-        ordered = report.withColumn("row_order", F.monotonically_increasing_id())
-        build.write(f"reports/{name}", ordered)
-        counts.append((name, build.row_count(f"reports/{name}")))
+    reports = mart_reports(build, as_of)
+
+    def publish(name, report):
+        build.write(f"reports/{name}", report.withColumn("row_order", F.monotonically_increasing_id()))
+
+    in_parallel(*[lambda n=n, r=r: publish(n, r) for n, r in reports.items()])
+    counts = [(name, build.row_count(f"reports/{name}")) for name in reports]
     return build.spark.createDataFrame(counts, "report_name string, row_count bigint")
 
 
