@@ -12,6 +12,7 @@ time of the micro-batch) and written as the micro-batch's partition.
 from __future__ import annotations
 
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -23,6 +24,9 @@ from starmart.sources.staging import stage
 from starmart.streaming.common import batch_time, run, write_batch
 
 
+FOOTER_THREADS = 16
+
+
 def landed_files(spark: SparkSession, landing: str, max_files: int = 1000):
     """Streaming DataFrame of the paths of Parquet files landing in ``landing``."""
     return (
@@ -46,17 +50,25 @@ def ingest_files(
 ):
     """Start ingesting files of ``spec`` from ``landing`` into the table at ``table``."""
 
+    def footer(path):
+        try:
+            schema = spark.read.parquet(path).schema
+            check_schema(schema, spec)
+            return path, schema.json(), None
+        except (SchemaMismatch, AnalysisException) as error:
+            return path, None, str(error).splitlines()[0][:500]
+
     def load(paths_df, batch_id):
-        # The paths of one micro-batch: at most ``max_files`` names.
+        # The paths of one micro-batch: at most ``max_files`` names.  Their
+        # footers are read concurrently, a few files per thread.
         paths = [row.path for row in paths_df.collect()]
         by_schema, bad = defaultdict(list), []
-        for path in paths:
-            try:
-                schema = spark.read.parquet(path).schema
-                check_schema(schema, spec)
-                by_schema[schema.json()].append(path)
-            except (SchemaMismatch, AnalysisException) as error:
-                bad.append((path, str(error).splitlines()[0][:500]))
+        with ThreadPoolExecutor(max_workers=FOOTER_THREADS) as pool:
+            for path, schema, problem in pool.map(footer, paths):
+                if problem is None:
+                    by_schema[schema].append(path)
+                else:
+                    bad.append((path, problem))
         stamp = batch_time()
         groups = [stage(conform(spark.read.parquet(*g), spec), spec, stamp) for g in by_schema.values()]
         if groups:
