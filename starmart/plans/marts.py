@@ -25,7 +25,13 @@ from starmart.operators import dimensions as dims
 from starmart.operators import facts
 from starmart.operators import quality, rules
 from starmart.operators.keys import with_row_keys
-from starmart.operators.tables import ReferenceViolation, read_table, replace_table, swap_in
+from starmart.operators.tables import (
+    ReferenceViolation,
+    check_keys,
+    read_table,
+    replace_table,
+    swap_in,
+)
 from starmart.sources import staging
 from starmart.sources.readers import check_schema, read_source, source_path
 from starmart.sources.schemas import SOURCES, STAGED_SOURCES
@@ -42,6 +48,15 @@ DIMENSION_TABLES = [
     "dim_employee",
     "dim_shipper",
 ]
+DIMENSION_KEYS = {
+    "dim_supplier": "supplier_id",
+    "dim_product": "product_id",
+    "dim_category": "category_id",
+    "dim_customer": "customer_id",
+    "dim_date": "date_id",
+    "dim_employee": "employee_id",
+    "dim_shipper": "shipper_id",
+}
 FACT_TABLES = [
     "fact_supplier_purchases",
     "fact_product_sales",
@@ -130,6 +145,7 @@ class MartBuild:
 
     # dimensions
     def write_dimensions(self, names=DIMENSION_TABLES, orders: DataFrame | None = None) -> None:
+        """Write dimensions; a dimension whose key repeats is refused before it is written."""
         builders = {
             "dim_supplier": lambda: dims.dim_supplier(self.staged("suppliers")),
             "dim_product": lambda: dims.dim_product(self.staged("products")),
@@ -139,7 +155,13 @@ class MartBuild:
             "dim_employee": lambda: dims.dim_employee(self.reference("employees")),
             "dim_shipper": lambda: dims.dim_shipper(self.reference("shippers")),
         }
-        in_parallel(*[lambda n=n: self.write(n, builders[n]()) for n in names])
+
+        def checked(name):
+            dimension = builders[name]()
+            check_keys(dimension, [DIMENSION_KEYS[name]])
+            self.write(name, dimension)
+
+        in_parallel(*[lambda n=n: checked(n) for n in names])
 
     def write_stock_report(self) -> None:
         """Stock values that do not fit the product dimension's smallint."""

@@ -112,3 +112,22 @@ def test_ordered_keys_on_a_hot_first_column(spark):
         .collect()
     )
     assert max(r["count"] for r in sizes) < 0.3 * len(rows)
+
+
+def test_build_refuses_a_dimension_with_a_repeated_key(spark, tmp_path):
+    import fixture_tables
+    from starmart.plans.marts import MartBuild
+    from starmart.sources.schemas import SOURCES
+
+    root = fixture_tables.write(spark, str(tmp_path / "src"))
+    # Made-up extract with supplier 1 twice.
+    rows = fixture_tables._rows("suppliers", [{"supplier_id": 1, "company_name": "A"},
+                                              {"supplier_id": 1, "company_name": "B"}])
+    spark.createDataFrame(rows, SOURCES["suppliers"].schema).coalesce(1).write.mode("overwrite").parquet(
+        f"{root}/suppliers.parquet"
+    )
+    build = MartBuild(spark, root, str(tmp_path / "warehouse"))
+    build.load_staging()
+    with pytest.raises(KeyViolation):
+        build.write_dimensions(["dim_supplier"])
+    assert not (tmp_path / "warehouse" / "dim_supplier").exists()
