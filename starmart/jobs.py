@@ -186,6 +186,12 @@ def fact_supplier_purchases(spark, root):
     return facts.fact_supplier_purchases(m.lines, m.orders, m.products)
 
 
+def supplier_purchase_orphans(spark, root):
+    """Daily supplier fact rows whose supplier id matches no supplier."""
+    m = Marts(spark, root)
+    return facts.supplier_orphans(m.supplier_purchases, m.suppliers)
+
+
 def fact_product_sales(spark, root):
     m = Marts(spark, root)
     return facts.fact_product_sales(m.lines, m.orders, m.dim_product)

@@ -122,6 +122,17 @@ def fact_supplier_purchases(
     return _keyed(fact, "purchase_id", keyed)
 
 
+def supplier_orphans(fact: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Supplier fact rows whose non-NULL supplier id has no supplier row.
+
+    An anti join on the supplier key: the rows a checked build writes to the
+    reject table instead of the fact.
+    """
+    return fact.where(F.col("supplier_id").isNotNull()).join(
+        suppliers.select("supplier_id"), "supplier_id", "left_anti"
+    )
+
+
 def fact_product_sales(
     lines: DataFrame,
     orders: DataFrame,
@@ -326,6 +337,12 @@ JOIN products p ON l.product_id = p.product_id
 GROUP BY p.supplier_id, h.order_date
 """
 
+SUPPLIER_PURCHASE_ORPHANS_SQL = f"""
+SELECT * FROM ({FACT_SUPPLIER_PURCHASES_SQL}) f
+WHERE f.supplier_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM suppliers s WHERE s.supplier_id = f.supplier_id)
+"""
+
 _PRODUCT_SALES_SQL = """
 SELECT {date_key} AS date_id, l.product_id, l.quantity AS quantity_sold,
        CAST(l.unit_price * l.quantity AS DECIMAL(10,2)) AS total_sales
