@@ -146,30 +146,37 @@ def stage_customers(spark, root, loaded_at=LOADED_AT):
 
 
 def dim_supplier(spark, root):
+    """Supplier dimension: the staged supplier columns under the supplier key."""
     return dims.dim_supplier(Marts(spark, root).suppliers)
 
 
 def dim_product(spark, root):
+    """Product dimension: active products only, stock narrowed to smallint."""
     return Marts(spark, root).dim_product
 
 
 def dim_category(spark, root):
+    """Category dimension: id, name and description."""
     return dims.dim_category(Marts(spark, root).categories)
 
 
 def dim_customer(spark, root):
+    """Customer dimension: the staged customer columns under the customer key."""
     return dims.dim_customer(Marts(spark, root).customers)
 
 
 def dim_date(spark, root):
+    """Calendar: one row per day from the first to the last order date."""
     return dims.dim_date(Marts(spark, root).orders)
 
 
 def dim_employee(spark, root):
+    """Employee dimension: id, first and last name."""
     return dims.dim_employee(Marts(spark, root).employees)
 
 
 def dim_shipper(spark, root):
+    """Shipper dimension: the shipper id."""
     return dims.dim_shipper(Marts(spark, root).shippers)
 
 
@@ -177,11 +184,13 @@ def dim_shipper(spark, root):
 
 
 def fact_supplier_snapshot(spark, root, as_of=AS_OF):
+    """Per supplier: line value and distinct products, dated with the run date."""
     m = Marts(spark, root, as_of=as_of)
     return facts.fact_supplier_snapshot(m.lines, m.products, as_of)
 
 
 def fact_supplier_purchases(spark, root):
+    """Per supplier and order date: line value and distinct products."""
     m = Marts(spark, root)
     return facts.fact_supplier_purchases(m.lines, m.orders, m.products)
 
@@ -193,29 +202,35 @@ def supplier_purchase_orphans(spark, root):
 
 
 def fact_product_sales(spark, root):
+    """One row per order line of an active product on a known day."""
     m = Marts(spark, root)
     return facts.fact_product_sales(m.lines, m.orders, m.dim_product)
 
 
 def fact_product_sales_all(spark, root):
+    """As fact_product_sales, keeping lines of discontinued products."""
     m = Marts(spark, root)
     return facts.fact_product_sales(m.lines, m.orders, m.products)
 
 
 def fact_customer_sales(spark, root):
+    """Per day and customer: net amount after a rate discount, quantity and orders."""
     m = Marts(spark, root)
     return facts.fact_customer_sales(m.lines, m.orders, m.customers)
 
 
 def fact_sales(spark, root):
+    """One row per line with seven dimension keys; the discount is an amount of money."""
     return Marts(spark, root).sales(keyed=True)
 
 
 def fact_sales_rate_discount(spark, root):
+    """The sales fact with the discount applied as a rate (net revenue)."""
     return Marts(spark, root).sales(rate_discount=True, keyed=True)
 
 
 def generated_columns(spark, root):
+    """Order lines with the sales fact's stored total computed from their own values."""
     return facts.generated_total(Marts(spark, root).source("order_details"))
 
 
@@ -223,41 +238,49 @@ def generated_columns(spark, root):
 
 
 def supplier_performance(spark, root):
+    """Per supplier name over the snapshot fact: rows, value, mean products (six places)."""
     m = Marts(spark, root)
     return spr.supplier_performance(m.supplier_snapshot, m.suppliers)
 
 
 def supplier_performance_rounded(spark, root):
+    """Per supplier name over the daily fact: rows, value, mean products (two places)."""
     m = Marts(spark, root)
     return spr.supplier_performance(m.supplier_purchases, m.suppliers, digits=2)
 
 
 def supplier_monthly_spend(spark, root):
+    """Spend per supplier name and month of the purchase date."""
     m = Marts(spark, root)
     return spr.supplier_monthly_spend(m.supplier_purchases, m.suppliers)
 
 
 def supplier_product_costs(spark, root):
+    """Per supplier and product name: mean line price (six places), quantity, spend."""
     m = Marts(spark, root)
     return spr.supplier_product_costs(m.lines, m.products, m.suppliers)
 
 
 def supplier_product_costs_rounded(spark, root):
+    """Supplier product costs with the mean line price to two places."""
     m = Marts(spark, root)
     return spr.supplier_product_costs(m.lines, m.products, m.suppliers, digits=2)
 
 
 def supplier_transactions(spark, root):
+    """Per supplier name: supplier-day rows and total spent."""
     m = Marts(spark, root)
     return spr.supplier_transactions(m.supplier_purchases, m.suppliers)
 
 
 def supplier_top_products(spark, root):
+    """First five (supplier, product) rows by supplier name, then spend; one global limit."""
     m = Marts(spark, root)
     return spr.supplier_top_products(m.lines, m.products, m.suppliers)
 
 
 def top_products_per_supplier(spark, root):
+    """The five highest-spend products of every supplier name."""
     m = Marts(spark, root)
     return spr.top_products_per_supplier(m.lines, m.products, m.suppliers)
 
@@ -266,29 +289,35 @@ def top_products_per_supplier(spark, root):
 
 
 def top_products(spark, root):
+    """The five product names with the highest revenue."""
     m = Marts(spark, root)
     return pr.top_products(m.product_sales, m.dim_product)
 
 
 def low_stock_products(spark, root):
+    """Active products with stock below 10, lowest first."""
     return pr.low_stock_products(Marts(spark, root).dim_product)
 
 
 def category_trend_monthly(spark, root):
+    """Quantity and revenue per category name and calendar month."""
     m = Marts(spark, root)
     return pr.category_trend(m.product_sales, m.dim_product, m.categories, grain="month")
 
 
 def category_trend_daily(spark, root):
+    """Quantity and revenue per category name and day, labelled by year and month."""
     m = Marts(spark, root)
     return pr.category_trend(m.product_sales, m.dim_product, m.categories, grain="day")
 
 
 def inventory_valuation(spark, root):
+    """Stock value at list price of every active product, highest first."""
     return pr.inventory_valuation(Marts(spark, root).dim_product)
 
 
 def supplier_sales(spark, root):
+    """Per supplier name: product fact lines, units and revenue of active products."""
     m = Marts(spark, root)
     return pr.supplier_sales(m.product_sales, m.dim_product, m.suppliers)
 
@@ -297,31 +326,37 @@ def supplier_sales(spark, root):
 
 
 def customer_overview(spark, root):
+    """Per buying customer: net spend, items and orders."""
     m = Marts(spark, root)
     return cr.customer_overview(m.customer_sales, m.customers)
 
 
 def top_customers(spark, root):
+    """The five customer names with the highest net spend."""
     m = Marts(spark, root)
     return cr.top_customers(m.customer_sales, m.customers)
 
 
 def customers_by_region(spark, root):
+    """Per region: customer-day rows and net spend."""
     m = Marts(spark, root)
     return cr.customers_by_geography(m.customer_sales, m.customers, by="region")
 
 
 def customers_by_country(spark, root):
+    """Per country: customer-day rows and net spend."""
     m = Marts(spark, root)
     return cr.customers_by_geography(m.customer_sales, m.customers, by="country")
 
 
 def customers_by_region_distinct(spark, root):
+    """Per region: distinct buying customers and net spend."""
     m = Marts(spark, root)
     return cr.customers_by_geography(m.customer_sales, m.customers, by="region", distinct=True)
 
 
 def customer_segments(spark, root):
+    """VIP, Premium or Standard for every buying customer by net spend."""
     m = Marts(spark, root)
     return cr.customer_segments(m.customer_sales, m.customers)
 
@@ -330,38 +365,46 @@ def customer_segments(spark, root):
 
 
 def monthly_category_sales(spark, root):
+    """Sales fact totals per month and category name."""
     m = Marts(spark, root)
     return sr.monthly_category_sales(m.sales(), m.categories)
 
 
 def quarterly_top_products(spark, root):
+    """First five quarterly product quantities by year and quarter; one global limit."""
     m = Marts(spark, root)
     return sr.quarterly_top_products(m.sales(), m.dim_product)
 
 
 def employee_sales(spark, root):
+    """Per employee name: sales fact lines and their total."""
     m = Marts(spark, root)
     return sr.employee_sales(m.sales(), m.employees)
 
 
 def customer_spend(spark, root):
+    """Per customer name: sales fact total and lines."""
     m = Marts(spark, root)
     return sr.customer_spend(m.sales(), m.customers)
 
 
 def monthly_growth(spark, root):
+    """Growth of each month's sales against the previous month with sales (six places)."""
     return sr.monthly_growth(Marts(spark, root).sales())
 
 
 def monthly_growth_rounded(spark, root):
+    """Monthly growth with the rate rounded to two places."""
     return sr.monthly_growth(Marts(spark, root).sales(), digits=2)
 
 
 def monthly_growth_calendar(spark, root):
+    """Growth against the previous calendar month; months without sales count zero."""
     return sr.monthly_growth_calendar(Marts(spark, root).sales())
 
 
 def category_month_dashboard(spark, root):
+    """Per category and month: sales, units, lines, share of the month and growth."""
     m = Marts(spark, root)
     return sr.category_month_dashboard(m.sales(), m.categories)
 
@@ -370,6 +413,7 @@ def category_month_dashboard(spark, root):
 
 
 def _raw_sources(spark, root, names=None) -> dict[str, DataFrame]:
+    """Sources as extracted (not staged), by name."""
     from starmart.sources.readers import read_sources
 
     return read_sources(spark, root, names)
@@ -453,6 +497,7 @@ def column_defaults(spark, root, loaded_at=LOADED_AT):
 
 
 def _warehouse(spark, job, warehouse):
+    """The given warehouse folder, or a fresh one under the shared folder."""
     from starmart.session import run_dir
 
     return warehouse or run_dir(spark, job)
@@ -467,6 +512,7 @@ def load_staging_sources(spark, root, warehouse=None, loaded_at=LOADED_AT):
 
 
 def build_supplier_mart(spark, root, warehouse=None, loaded_at=LOADED_AT):
+    """Stage, write dim_supplier and the daily supplier fact; orphans go to a reject table."""
     from starmart.plans import marts
 
     return marts.build_supplier_mart(
@@ -475,6 +521,7 @@ def build_supplier_mart(spark, root, warehouse=None, loaded_at=LOADED_AT):
 
 
 def build_product_mart(spark, root, warehouse=None, loaded_at=LOADED_AT):
+    """Stage, write the product, category and calendar dimensions and the product fact."""
     from starmart.plans import marts
 
     return marts.build_product_mart(
@@ -483,6 +530,7 @@ def build_product_mart(spark, root, warehouse=None, loaded_at=LOADED_AT):
 
 
 def build_customer_mart(spark, root, warehouse=None, loaded_at=LOADED_AT):
+    """Stage, write the customer and calendar dimensions and the customer fact."""
     from starmart.plans import marts
 
     return marts.build_customer_mart(
@@ -491,6 +539,7 @@ def build_customer_mart(spark, root, warehouse=None, loaded_at=LOADED_AT):
 
 
 def build_sales_mart(spark, root, warehouse=None, loaded_at=LOADED_AT):
+    """Stage, write the seven dimensions and the checked sales fact by order year."""
     from starmart.plans import marts
 
     return marts.build_sales_mart(
@@ -499,6 +548,7 @@ def build_sales_mart(spark, root, warehouse=None, loaded_at=LOADED_AT):
 
 
 def build_all_marts(spark, root, warehouse=None, loaded_at=LOADED_AT):
+    """Stage everything, validate the sources, build the four marts; rows per table."""
     from starmart.plans import marts
 
     return marts.build_all_marts(
@@ -519,6 +569,7 @@ def publish_reports(spark, root, warehouse=None, loaded_at=LOADED_AT, as_of=AS_O
 
 
 def customer_360(spark, root):
+    """One row per customer: orders, first and last order, both marts' spend, segment."""
     from starmart.plans.combined import customer_360 as report
 
     m = Marts(spark, root)
@@ -526,6 +577,7 @@ def customer_360(spark, root):
 
 
 def supplier_scorecard(spark, root):
+    """One row per supplier: purchases, sales of active products, product counts."""
     from starmart.plans.combined import supplier_scorecard as report
 
     m = Marts(spark, root)
