@@ -47,6 +47,19 @@ def configure(spark: SparkSession, input_bytes: int | None = None) -> SparkSessi
     return spark
 
 
+def source_bytes(spark: SparkSession, root: str) -> int:
+    """Total bytes under the source folder ``root`` (one file-system summary call)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(path).getLength())
+
+
+def configure_for_sources(spark: SparkSession, root: str) -> SparkSession:
+    """:func:`configure`, with shuffles sized from the bytes of the sources in ``root``."""
+    return configure(spark, source_bytes(spark, root))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

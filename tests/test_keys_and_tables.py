@@ -131,3 +131,18 @@ def test_build_refuses_a_dimension_with_a_repeated_key(spark, tmp_path):
     with pytest.raises(KeyViolation):
         build.write_dimensions(["dim_supplier"])
     assert not (tmp_path / "warehouse" / "dim_supplier").exists()
+
+
+def test_shuffles_are_sized_from_the_input(spark):
+    from starmart import session
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        session.configure(spark, input_bytes=100 * 1024**4)
+        assert int(spark.conf.get("spark.sql.shuffle.partitions")) == 409600
+        assert session.source_bytes(spark, data_root("sf0.001")) > 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
