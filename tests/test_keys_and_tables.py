@@ -138,8 +138,10 @@ def test_shuffles_are_sized_from_the_input(spark):
 
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
+        session.configure(spark, input_bytes=1024**4)
+        assert int(spark.conf.get("spark.sql.shuffle.partitions")) == 4096
         session.configure(spark, input_bytes=100 * 1024**4)
-        assert int(spark.conf.get("spark.sql.shuffle.partitions")) == 409600
+        assert int(spark.conf.get("spark.sql.shuffle.partitions")) == 50_000
         assert session.source_bytes(spark, data_root("sf0.001")) > 0
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
