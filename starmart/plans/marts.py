@@ -186,13 +186,15 @@ class MartBuild:
         self.write("_work_supplier_fact", flagged)
         work = self.table("_work_supplier_fact")
         columns = ["supplier_id", "purchase_date", "total_purchase_amount", "number_of_products"]
-        self.write(
-            "fact_supplier_purchases",
-            with_row_keys(work.where(~F.col("orphan")).select(*columns), "purchase_id"),
-        )
-        self.write(
-            "fact_supplier_purchases_rejects",
-            with_row_keys(work.where(F.col("orphan")).select(*columns), "purchase_id"),
+        in_parallel(
+            lambda: self.write(
+                "fact_supplier_purchases",
+                with_row_keys(work.where(~F.col("orphan")).select(*columns), "purchase_id"),
+            ),
+            lambda: self.write(
+                "fact_supplier_purchases_rejects",
+                with_row_keys(work.where(F.col("orphan")).select(*columns), "purchase_id"),
+            ),
         )
 
     def write_product_fact(self) -> None:
@@ -361,11 +363,12 @@ def build_sales_mart(spark, root, warehouse, loaded_at=LOADED_AT) -> DataFrame:
 def build_all_marts(spark, root, warehouse, loaded_at=LOADED_AT) -> DataFrame:
     """Stage all sources and build the four marts; returns table_name, row_count.
 
-    Runs the source validations first and keeps their reports as tables.
+    The source validations run alongside staging (both read the extracts)
+    and keep their reports as tables; dimensions follow, then the facts.
     """
     build = MartBuild(spark, root, warehouse, loaded_at)
-    build.load_staging()
-    in_parallel(build.write_validations, build.write_dimensions, build.write_stock_report)
+    in_parallel(build.load_staging, build.write_validations)
+    in_parallel(build.write_dimensions, build.write_stock_report)
     in_parallel(
         build.write_supplier_fact,
         build.write_product_fact,
