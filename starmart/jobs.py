@@ -456,25 +456,25 @@ def type_violations(spark, root):
 def source_quality_report(spark, root, out=None):
     """One validation pass over all sources, written as a table and read back."""
     from starmart.operators.quality import source_quality_report as report
+    from starmart.operators.tables import replace_table
     from starmart.session import run_dir
 
     out = out or run_dir(spark, "source_quality_report")
     path = f"{out}/source_quality_report"
-    report(_raw_sources(spark, root)).coalesce(1).write.mode("overwrite").parquet(path)
+    replace_table(report(_raw_sources(spark, root)).coalesce(1), path)
     return spark.read.parquet(path)
 
 
 def quarantine_order_lines(spark, root, out=None):
     """Order lines that cannot be loaded cleanly, written to a quarantine table."""
     from starmart.operators.quality import quarantine_order_lines as judge
+    from starmart.operators.tables import replace_table
     from starmart.session import run_dir
 
     out = out or run_dir(spark, "quarantine_order_lines")
     path = f"{out}/quarantine_order_lines"
     sources = _raw_sources(spark, root, ["order_details", "order_headers", "products"])
-    judge(sources["order_details"], sources["order_headers"], sources["products"]).write.mode(
-        "overwrite"
-    ).parquet(path)
+    replace_table(judge(sources["order_details"], sources["order_headers"], sources["products"]), path)
     return spark.read.parquet(path)
 
 

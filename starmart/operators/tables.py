@@ -1,7 +1,8 @@
 """Writing mart tables: replace, checked append and keyed merge.
 
 Tables are Parquet folders.  A build replaces its tables, so a stopped build
-is restarted by running it again.  An append checks the batch's keys against
+is restarted by running it again.  Replacing writes a new folder and renames
+it into place; the old folder is moved aside, never deleted.  An append checks the batch's keys against
 the batch itself and against the rows already written, and refuses the whole
 batch before writing anything if a key repeats.  A merge writes the merged
 table to a new folder and then swaps it in with one rename.
@@ -52,11 +53,18 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as the table at ``path``, replacing what was there."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as the table at ``path``, replacing what was there.
+
+    The new table is written to a fresh sibling folder and renamed into
+    place; an earlier table is moved aside (``<path>.replaced-<id>``), never
+    deleted.  Readers see the old table or the new one, never a mix.
+    """
+    staged = f"{path.rstrip('/')}.writing-{uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(staged)
+    swap_in(df.sparkSession, staged, path.rstrip("/"))
 
 
 def write_checked(df: DataFrame, path: str, references, partition_by=None) -> None:
@@ -130,7 +138,5 @@ def merge_table(extract: DataFrame, path: str, key: list[str]) -> DataFrame:
         extract = extract.select(*[F.col(c).cast(t) for c, t in existing.dtypes])
         kept = existing.join(extract.select(*key), key, "left_anti")
         merged = extract.unionByName(kept)
-    staged = f"{path}.merging-{uuid.uuid4().hex}"
-    merged.write.mode("errorifexists").parquet(staged)
-    swap_in(spark, staged, path)
+    replace_table(merged, path)
     return spark.read.parquet(path)

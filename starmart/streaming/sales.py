@@ -88,8 +88,9 @@ def stream_monthly_category_sales(lines: DataFrame, context: SalesContext, table
     """Running sales totals per (year, month, category name), kept in the state store.
 
     No watermark: a late line for an old month still updates that month, and
-    the state is bounded by months times categories.  Each trigger rewrites
-    the small results table with the complete, current totals.
+    the state is bounded by months times categories.  Each trigger writes
+    the complete, current totals as its own partition of the small results
+    table; :func:`current_category_totals` reads the latest.
     """
     rows = context.rows(lines).where(
         F.col("date_id").isNotNull() & F.col("category_id").isNotNull()
@@ -105,12 +106,13 @@ def stream_monthly_category_sales(lines: DataFrame, context: SalesContext, table
     )
 
     def publish(batch: DataFrame, batch_id: int):
-        batch.select(
+        totals_now = batch.select(
             F.pmod(F.col("year_month"), F.lit(100)).cast("int").alias("month"),
             F.call_function("div", F.col("year_month"), F.lit(100)).cast("int").alias("year"),
             "category_name",
             F.col("total_sales").cast("decimal(28,2)").alias("total_sales"),
-        ).write.mode("overwrite").parquet(table)
+        )
+        write_batch(totals_now, table, batch_id)
 
     writer = (
         totals.writeStream.outputMode("complete")
@@ -120,6 +122,13 @@ def stream_monthly_category_sales(lines: DataFrame, context: SalesContext, table
     return run(writer, available_now)
 
 
+def current_category_totals(spark: SparkSession, table: str) -> DataFrame:
+    """The latest complete totals written by :func:`stream_monthly_category_sales`."""
+    written = spark.read.parquet(table)
+    latest = written.agg(F.max(BATCH)).first()[0]
+    return written.where(F.col(BATCH) == latest).drop(BATCH)
+
+
 _UNIT = 10**8  # net amounts have eight decimal places: price (2) times rate (6)
 _HALF_CENT = 10**6 // 2
 
