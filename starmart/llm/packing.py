@@ -10,7 +10,10 @@ again, until no sequence is saved.
 
 from __future__ import annotations
 
+import functools
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,14 +26,18 @@ from starmart.llm import tables
 
 # Pieces packed by one task, and words a task remembers the tokens of.
 PARTITION_SIZE = 65_536
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
+
+# A full stop or comma that ends a word is a token of its own.
+_ENDING = re.compile(rb"(?<=[a-z0-9])(?=[.,][ \n])")
 
 
 class WordTokenizer:
     """Tokenises white-space separated words and remembers their ids.
 
-    Only for tokenizers that drop white space and never merge across it, for
-    which a text's ids are those of its words in a row.
+    Only for tokenizers that ignore case, drop white space, split off
+    punctuation and never merge across either: a text's ids are then those of
+    its words in a row.
     """
 
     def __init__(self, definition: str):
@@ -41,34 +48,44 @@ class WordTokenizer:
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """Each text's token ids as little-endian unsigned 32-bit integers."""
-        split = [t.split() for t in texts]
+        # Special tokens are told from text by their case, so texts with one stay as they are.
+        split = [_ENDING.sub(b" ", t.lower() if b"<|" not in t else t).split() for t in texts]
         new = list(set().union(*split) - self._ids.keys())
         if len(self._ids) + len(new) > REMEMBERED_WORDS:
             self._ids = {}
             new = list(set().union(*split))
-        found = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self._ids.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found, strict=True))
+        for start in range(0, len(new), 10_000):
+            words = new[start : start + 10_000]
+            found = self._tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+            self._ids.update((w, array("I", e.ids).tobytes()) for w, e in zip(words, found, strict=True))
         for words in split:
             yield b"".join(map(self._ids.__getitem__, words))
 
 
+@functools.lru_cache(maxsize=1)
+def _word_tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer per Python worker: the words one task met are known to the next."""
+    return WordTokenizer(definition)
+
+
 def tokenised(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
     """Cut each text of ``docs`` (doc_id, text) into pieces of at most ``capacity`` tokens.
 
     Every text ends with ``end_id``, so an empty or NULL text is one piece of
-    one token.  Returns doc_id, piece, start, length and ids_crc32.  The
-    tokenizer's definition is read here and sent to the tasks.
+    one token.  Returns doc_id, piece, start, length and ids_crc32, written to
+    the shared folder so that no text is tokenised twice.  The tokenizer's
+    definition is read here and sent to the tasks.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition.value)
+        tokenizer = _word_tokenizer(definition.value)
         for batch in batches:
             rows = []
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
                 for doc, ids in zip(part["doc_id"].to_pylist(), tokenizer.encode(part["text"].to_pylist()), strict=True):
                     ids += end
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
@@ -80,7 +97,8 @@ def tokenised(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), tables.text_bytes().alias("text"))
-    return rows.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    pieces = rows.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return tables.written(pieces, tables.work_folder(docs, "tokens"), "pieces")
 
 
 def lower_bound(lengths: np.ndarray, capacity: int) -> int:

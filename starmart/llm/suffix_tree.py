@@ -167,11 +167,12 @@ def grow(counts: DataFrame, least_share: float = 5e-6, divergence: float = 0.03)
     for i, (length, packed) in enumerate(zip(nexts["size"].to_pylist(), nexts["context"].to_pylist(), strict=True)):
         context, own = packed.to_bytes(DEPTH, "big")[DEPTH - length :], slice(ends[i], ends[i + 1])
         shorter = next(kept[context[k:]] for k in range(min(1, length), length + 1) if context[k:] in kept)
-        kinds, total = own.stop - own.start, times[own].sum()
-        p = kinds * shorter / (total + kinds)
-        p[symbols[own]] += times[own] / (total + kinds)
-        if not context or (p * np.log(p / shorter)).sum() >= divergence:
-            kept[context] = p
+        kinds, total, at = own.stop - own.start, times[own].sum(), symbols[own]
+        p = (times[own] + kinds * shorter[at]) / (total + kinds)
+        others = kinds / (total + kinds)  # what is left of the shorter context's probabilities
+        if not context or p @ np.log(p / shorter[at]) + (1 - p.sum()) * np.log(others) >= divergence:
+            kept[context] = others * shorter
+            kept[context][at] = p
     return _automaton(kept)
 
 
