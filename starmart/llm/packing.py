@@ -26,7 +26,7 @@ from starmart.llm import tables
 
 # Pieces packed by one task, and words a task remembers the tokens of.
 PARTITION_SIZE = 65_536
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 800_000
 
 # A full stop or comma that ends a word is a token of its own.
 _ENDING = re.compile(rb"(?<=[a-z0-9])(?=[.,][ \n])")
