@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from starmart.llm import tables
 from starmart.llm.components import components
 
-CELLS = 1 << 20
+CELLS = 1 << 18
 # Members of one n-gram's list that are compared in one task.
 BLOCK = 4096
 
@@ -47,7 +47,7 @@ def shingles(text: bytes, length: int) -> np.ndarray:
 
 
 def _cells(grams: np.ndarray) -> np.ndarray:
-    return (grams >> np.uint64(44)).astype(np.int64)
+    return (grams >> np.uint64(46)).astype(np.int64)
 
 
 def _count_cells(docs: DataFrame, length: int) -> np.ndarray:
@@ -129,6 +129,15 @@ def _shared_grams(lists: DataFrame) -> DataFrame:
     )
 
 
+def _only(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Drop nearly all ``docs`` that are not ``members``, so that few texts are shuffled to join them.
+
+    Ids are compared by a short hash; its distinct values are at most ``CELLS`` rows.
+    """
+    short = F.pmod(F.xxhash64("id"), F.lit(CELLS)).alias("short")
+    return docs.withColumn("short", short).join(F.broadcast(members.select(short).distinct()), "short", "left_semi").drop("short")
+
+
 def _may_link(x: dict[str, np.ndarray], i: int, others: slice | np.ndarray, percent: int) -> np.ndarray:
     """Which ``others`` pass the length, position and suffix filters against row ``i``."""
     n, at, bits = x["n"], x["at"], x["parity"]
@@ -246,7 +255,7 @@ def link(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     lists = tables.written(lists, folder, "lists")
     pairs = tables.written(_candidates(lists, percent), folder, "pairs")
     members = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = tables.written(docs.join(members, "id").dropDuplicates(["id"]), folder, "texts")
+    texts = tables.written(_only(docs, members).join(members, "id").dropDuplicates(["id"]), folder, "texts")
     links = tables.written(_verified(pairs, texts, length, percent), folder, "links")
     joined = components(links, folder, "first")
     # Every class with a candidate in some list is in a pair; those are tried across components.
