@@ -92,9 +92,10 @@ class Marts:
 
     @cached_property
     def customer_sales(self) -> DataFrame:
-        return facts.fact_customer_sales(self.lines, self.orders, self.customers, keyed=False)
+        return facts.fact_customer_sales(self.lines, self.orders, self.customers, keyed=False, wide=True)
 
-    def sales(self, rate_discount: bool = False, keyed: bool = False) -> DataFrame:
+    def sales(self, rate_discount: bool = False, keyed: bool = False, supplier_keys: bool = False) -> DataFrame:
+        """The sales fact; only the keyed one, or one that asks for them, reads suppliers."""
         return facts.fact_sales(
             self.lines,
             self.orders,
@@ -103,7 +104,7 @@ class Marts:
             self.employees,
             self.categories,
             self.shippers,
-            self.suppliers,
+            self.suppliers if keyed or supplier_keys else None,
             rate_discount=rate_discount,
             keyed=keyed,
         )
@@ -442,7 +443,7 @@ def not_null_violations(spark, root):
     from starmart.operators.rules import FACT_SALES_KEY_COLUMNS
     from starmart.operators.rules import not_null_violations as check
 
-    return check(Marts(spark, root).sales(), FACT_SALES_KEY_COLUMNS)
+    return check(Marts(spark, root).sales(supplier_keys=True), FACT_SALES_KEY_COLUMNS)
 
 
 def type_violations(spark, root):

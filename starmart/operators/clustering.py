@@ -42,7 +42,11 @@ def rfm_features(customer_fact: DataFrame, customers: DataFrame) -> DataFrame:
 def value_clusters(
     features: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 50, tol: float = 1e-6
 ) -> DataFrame:
-    """Assign each customer a cluster 1..k; 1 has the highest mean net spend."""
+    """Assign each customer a cluster 1..k; 1 has the highest mean net spend.
+
+    A run that has not settled within ``max_iter`` iterations is repeated
+    with twice as many.
+    """
     prepared = materialize(features).select(
         "*",
         F.log1p(F.col("recency_days").cast("double")).alias("r"),
@@ -53,7 +57,11 @@ def value_clusters(
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vectors).transform(
         vectors
     )
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features").fit(scaled)
+    while True:
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features").fit(scaled)
+        if model.summary.numIter < max_iter:
+            break
+        max_iter *= 2
     assigned = model.transform(scaled)
     # One row per cluster: the ranking window is bounded by k.
     rank = (

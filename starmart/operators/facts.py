@@ -171,12 +171,15 @@ def fact_customer_sales(
     customers: DataFrame,
     calendar: DataFrame | None = None,
     keyed: bool = True,
+    wide: bool = False,
 ) -> DataFrame:
     """Per (day, customer): net amount after a rate discount, quantity and orders.
 
     ``net = price*quantity - price*quantity*discount`` per line, summed
     exactly and rounded once, half up, to cents.  A line with a NULL term adds
-    nothing.  ``number_of_transactions`` counts distinct orders.
+    nothing.  ``number_of_transactions`` counts distinct orders.  The stored
+    fact has ``decimal(10,2)`` amounts and ``int`` counts; reports that sum it
+    further ask for ``wide`` columns, which a busy customer cannot overflow.
 
     Lines are first summed per order (a partial aggregate on every task),
     so the header join and the final aggregate see one row per order and the
@@ -194,10 +197,11 @@ def fact_customer_sales(
         F.sum(net).alias("net"), F.sum("quantity").alias("quantity")
     )
     joined = per_order.join(headers, "order_id")
+    count = "bigint" if wide else "int"
     fact = joined.groupBy("date_id", "customer_id").agg(
-        to_money(F.sum("net")).alias("total_amount"),
-        F.sum("quantity").cast("int").alias("total_quantity"),
-        F.count(F.lit(1)).cast("int").alias("number_of_transactions"),
+        to_money(F.sum("net"), 28 if wide else 10).alias("total_amount"),
+        F.sum("quantity").cast(count).alias("total_quantity"),
+        F.count(F.lit(1)).cast(count).alias("number_of_transactions"),
     )
     return _keyed(fact, "fact_customer_sales_id", keyed)
 
@@ -229,6 +233,21 @@ def _sales_headers(orders, customers, employees, shippers, calendar) -> DataFram
     )
 
 
+def _with_known_supplier(products: DataFrame, suppliers: DataFrame | None) -> DataFrame:
+    """``products`` with a NULL supplier_id where it matches no supplier.
+
+    A semi and an anti join, unlike an outer join, keep Spark's estimate of
+    the result at the size of the products, so it still joins them to the
+    lines and not the other way round.
+    """
+    unknown = F.lit(None).cast(products.schema["supplier_id"].dataType)
+    if suppliers is None:
+        return products.withColumn("supplier_id", unknown)
+    known = suppliers.select("supplier_id")
+    others = products.join(known, "supplier_id", "left_anti").withColumn("supplier_id", unknown)
+    return products.join(known, "supplier_id", "left_semi").unionByName(others)
+
+
 def fact_sales(
     lines: DataFrame,
     orders: DataFrame,
@@ -237,7 +256,7 @@ def fact_sales(
     employees: DataFrame,
     categories: DataFrame,
     shippers: DataFrame,
-    suppliers: DataFrame,
+    suppliers: DataFrame | None,
     calendar: DataFrame | None = None,
     tax_rate: Decimal = TAX_RATE,
     rate_discount: bool = False,
@@ -251,20 +270,19 @@ def fact_sales(
     line value less the exact six-place discount, rounded to cents.  With
     ``rate_discount=True`` the discount stays a rate, the total is the line
     value times ``1 - discount`` and the tax is ``tax_rate`` times the total.
+
+    Suppliers are matched to products before any line is joined.  Without
+    ``suppliers`` the supplier key is NULL, for reports that do not use it.
     """
     headers = _sales_headers(orders, customers, employees, shippers, calendar)
-    products = dim_product.select(
-        "product_id",
-        F.col("category_id").alias("product_category_id"),
-        F.col("supplier_id").alias("product_supplier_id"),
+    products = _with_known_supplier(dim_product, suppliers).select(
+        "product_id", F.col("category_id").alias("product_category_id"), "supplier_id"
     )
     cats = F.broadcast(categories.select("category_id"))
-    sups = suppliers.select("supplier_id")
     rows = (
         lines.select("order_id", "product_id", "quantity", "unit_price", "discount")
         .join(products, "product_id")
         .join(cats, F.col("product_category_id") == cats.category_id, "left")
-        .join(sups, F.col("product_supplier_id") == sups.supplier_id, "left")
         .join(headers, "order_id")
     )
     gross = F.col("quantity") * F.col("unit_price")

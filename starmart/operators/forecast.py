@@ -23,23 +23,25 @@ MAD_SCALE = 1.4826  # makes the median absolute deviation estimate a normal sigm
 CLIP = 3.0
 
 
-def _clipped(data: DataFrame) -> DataFrame:
+def _clipped(data: DataFrame, width: float) -> DataFrame:
     centre = data.groupBy("category_name").agg(F.median("y").alias("centre"))
     spread = (
         data.join(centre, "category_name")
         .groupBy("category_name", "centre")
         .agg((F.median(F.abs(F.col("y") - F.col("centre"))) * MAD_SCALE).alias("spread"))
     )
-    low = F.greatest(F.col("centre") - CLIP * F.col("spread"), F.lit(0.0))
-    high = F.col("centre") + CLIP * F.col("spread")
+    low = F.greatest(F.col("centre") - width * F.col("spread"), F.lit(0.0))
+    high = F.col("centre") + width * F.col("spread")
     return data.join(spread, "category_name").withColumn("y", F.least(F.greatest("y", low), high))
 
 
-def forecast_by_category(monthly: DataFrame, horizon: int = 3) -> DataFrame:
+def forecast_by_category(monthly: DataFrame, horizon: int = 3, clip: float | None = CLIP) -> DataFrame:
     """Forecast ``horizon`` months after each category's last month.
 
     ``monthly`` has category_name, year, month, total_sales.  Returns
     category_name, year, month, forecast_sales (decimal(28,2), never below 0).
+    ``clip`` is the width of the band in scaled deviations; None fits the
+    totals as they are.
     """
     data = monthly.select(
         "category_name",
@@ -47,7 +49,7 @@ def forecast_by_category(monthly: DataFrame, horizon: int = 3) -> DataFrame:
         (F.col("year") * 12 + F.col("month") - 1).cast("int").alias("t"),
         F.col("total_sales").cast("double").alias("y"),
     ).where(F.col("y").isNotNull())
-    data = materialize(_clipped(data))
+    data = materialize(data if clip is None else _clipped(data, clip))
     fit = data.groupBy("category_name").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("t").alias("sx"),

@@ -20,8 +20,10 @@ def _table_profile(name: str, df: DataFrame) -> DataFrame:
     repeats before the shuffle; NULL cells are summed in the same pass.
     """
     nulls = reduce(lambda a, b: a + b, [F.col(c).isNull().cast("bigint") for c in df.columns])
-    first = F.xxhash64(*df.columns)
-    second = F.xxhash64(F.lit("second"), *df.columns)
+    # Spark's hash skips NULLs, so which columns are NULL is hashed too.
+    whole = [*df.columns, *[F.col(c).isNull() for c in df.columns]]
+    first = F.xxhash64(*whole)
+    second = F.xxhash64(F.lit("second"), *whole)
     distinct = df.groupBy(first.alias("h1"), second.alias("h2")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(nulls).alias("null_cells")
     )

@@ -120,6 +120,16 @@ def swap_in(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def restore_table(spark: SparkSession, path: str) -> None:
+    """Put the last copy set aside back in place if a replacement stopped between its two renames."""
+    fs, target = _filesystem(spark, path)
+    if fs.exists(target):
+        return
+    aside = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.replaced-*"))
+    if aside:
+        fs.rename(max(aside, key=lambda status: status.getModificationTime()).getPath(), target)
+
+
 def merge_table(extract: DataFrame, path: str, key: list[str]) -> DataFrame:
     """Merge ``extract`` into the table at ``path`` by ``key``.
 
@@ -127,9 +137,11 @@ def merge_table(extract: DataFrame, path: str, key: list[str]) -> DataFrame:
     in the table keeps its row; new keys are inserted.  An extract that
     repeats a key is refused before anything is written.  The merged table is
     written to a new folder and renamed into place, so readers see either
-    the old or the new table.  Running the same merge again changes nothing.
+    the old or the new table.  Running the same merge again changes nothing,
+    also after a run that stopped halfway.
     """
     spark = extract.sparkSession
+    restore_table(spark, path)
     check_keys(extract, key)
     existing = read_table(spark, path)
     if existing is None:

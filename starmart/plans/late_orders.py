@@ -28,25 +28,24 @@ def judge_orders(headers: DataFrame, carry: Column | None = None, days: int = LA
     return judged.withColumn("status", status)
 
 
-def daily_sales(kept: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per order date of ``kept`` orders: orders and summed line value.
+def order_values(lines: DataFrame) -> DataFrame:
+    """Summed line value per order."""
+    return lines.groupBy("order_id").agg(F.sum(F.col("unit_price") * F.col("quantity")).alias("value"))
 
-    Lines are summed per order first; orders without lines still count.
-    """
-    per_order = lines.groupBy("order_id").agg(
-        F.sum(F.col("unit_price") * F.col("quantity")).alias("value")
-    )
-    return (
-        kept.select("order_id", "order_date")
-        .join(per_order, "order_id", "left")
-        .groupBy("order_date")
-        .agg(
-            F.count(F.lit(1)).cast("bigint").alias("orders"),
-            F.sum("value").cast("decimal(28,2)").alias("line_value"),
-        )
+
+def daily_totals(valued: DataFrame) -> DataFrame:
+    """Per order date of ``valued`` orders: how many there are and their summed value."""
+    return valued.groupBy("order_date").agg(
+        F.count(F.lit(1)).cast("bigint").alias("orders"),
+        F.sum("value").cast("decimal(28,2)").alias("line_value"),
     )
 
 
+def daily_sales(kept: DataFrame, lines: DataFrame) -> DataFrame:
+    """Daily totals of ``kept`` orders; orders without lines still count."""
+    return daily_totals(kept.select("order_id", "order_date").join(order_values(lines), "order_id", "left"))
+
+
 def late_aware_daily_sales(headers: DataFrame, lines: DataFrame, days: int = LATE_DAYS) -> DataFrame:
     """The whole history at once: equals the final state of the streaming job."""
     judged = judge_orders(headers, days=days)

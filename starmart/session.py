@@ -24,11 +24,8 @@ RECOMMENDED_CONF = {
 }
 
 
-# Target bytes per shuffle partition when sizing from the input volume, and
-# the most partitions a shuffle gets (shuffled bytes are usually far fewer
-# than input bytes after pruning and partial aggregation).
+# Target bytes per shuffle partition when sizing from the input volume.
 PARTITION_BYTES = 256 * 1024 * 1024
-MAX_PARTITIONS = 50_000
 
 
 def configure(spark: SparkSession, input_bytes: int | None = None) -> SparkSession:
@@ -36,13 +33,13 @@ def configure(spark: SparkSession, input_bytes: int | None = None) -> SparkSessi
 
     With the input volume known, ``spark.sql.shuffle.partitions`` (also the
     number of surrogate-key buckets) is set so that a shuffle partition holds
-    about 256 MB of input (at most 50,000 partitions), and adaptive
+    about 256 MB of input, and adaptive
     execution starts from that many partitions and coalesces small ones.  Scans read up to 256 MB per task.
     """
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
     if input_bytes:
-        partitions = min(MAX_PARTITIONS, max(200, -(-input_bytes // PARTITION_BYTES)))
+        partitions = max(200, -(-input_bytes // PARTITION_BYTES))
         spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
         spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(partitions))
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(PARTITION_BYTES))

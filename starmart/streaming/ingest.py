@@ -15,7 +15,8 @@ from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from starmart.sources.readers import SchemaMismatch, check_schema, conform
@@ -55,8 +56,8 @@ def ingest_files(
             schema = spark.read.parquet(path).schema
             check_schema(schema, spec)
             return path, schema.json(), None
-        except (SchemaMismatch, AnalysisException) as error:
-            return path, None, str(error).splitlines()[0][:500]
+        except (SchemaMismatch, PySparkException, Py4JJavaError) as error:
+            return path, None, str(error)
 
     def load(paths_df, batch_id):
         # The paths of one micro-batch: at most ``max_files`` names.  Their

@@ -1,10 +1,10 @@
-"""Late-aware daily sales over order headers arriving in ascending id order.
+"""Late-aware daily sales over order headers that arrive in any files.
 
-The only state is the greatest order date seen so far.  Each micro-batch
-reads it from the progress table (the maximum over earlier micro-batches),
-judges its own orders with :func:`starmart.plans.late_orders.judge_orders`,
-and writes three partitions for its id: daily partial figures, set-aside
-orders, and its own greatest date.  A replay rewrites the same partitions.
+Each micro-batch adds its orders with their line value as a partition for its
+id, which a replay rewrites.  An order is late if an order with a smaller id
+has a much newer date; files written in parallel do not arrive in id order, so
+this is judged over everything landed when the result is read, with
+:func:`starmart.plans.late_orders.judge_orders`.
 """
 
 from __future__ import annotations
@@ -12,10 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.tables import read_table
-from starmart.plans.late_orders import LATE_DAYS, daily_sales, judge_orders
+from starmart.plans.late_orders import LATE_DAYS, daily_totals, judge_orders, order_values
 from starmart.sources.schemas import ORDER_HEADERS
-from starmart.streaming.common import BATCH, run, write_batch
+from starmart.streaming.common import run, write_batch
 
 
 def header_stream(spark: SparkSession, landing: str, max_files: int = 1000) -> DataFrame:
@@ -32,38 +31,29 @@ def stream_daily_sales_late_aware(
     lines: DataFrame,
     out: str,
     checkpoint: str,
-    days: int = LATE_DAYS,
     available_now: bool = True,
 ):
-    """Start the job; tables ``daily``, ``set_aside`` and ``progress`` go under ``out``."""
+    """Start the job; each micro-batch adds its orders and their line value to ``out``.
+
+    Only the lines of a micro-batch's own orders are summed.  Whether an order
+    is late depends on all orders with a smaller id, which may arrive in any
+    later file, so :func:`daily_result` judges the orders when it is read.
+    """
 
     def load(batch: DataFrame, batch_id: int):
-        progress = read_table(spark, f"{out}/progress")
-        carry = None
-        if progress is not None:
-            seen = progress.where(F.col(BATCH) < batch_id).agg(F.max("newest")).first()[0]
-            carry = None if seen is None else F.lit(seen).cast("date")
-        judged = judge_orders(batch, carry, days)
-        write_batch(judged.where(F.col("status") != "kept").select("order_id", "order_date", "status"),
-                    f"{out}/set_aside", batch_id)
-        write_batch(daily_sales(judged.where(F.col("status") == "kept"), lines), f"{out}/daily", batch_id)
-        newest = batch.agg(F.max("order_date").alias("newest"))
-        if carry is not None:
-            newest = newest.select(F.greatest("newest", carry).alias("newest"))
-        write_batch(newest, f"{out}/progress", batch_id)
+        orders = batch.select("order_id", "order_date")
+        own = lines.join(orders, "order_id", "left_semi")
+        write_batch(orders.join(order_values(own), "order_id", "left"), out, batch_id)
 
     writer = headers.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     return run(writer, available_now)
 
 
-def daily_result(spark: SparkSession, out: str) -> DataFrame:
-    """The maintained result: per order date, orders and line value over all micro-batches."""
-    return (
-        spark.read.parquet(f"{out}/daily")
-        .groupBy("order_date")
-        .agg(
-            F.sum("orders").cast("bigint").alias("orders"),
-            F.sum("line_value").cast("decimal(28,2)").alias("line_value"),
-        )
-        .orderBy("order_date")
-    )
+def daily_result(spark: SparkSession, out: str, days: int = LATE_DAYS) -> DataFrame:
+    """Per order date: orders and line value over all orders landed so far that are not late.
+
+    The same orders give the same result however they were split into files.
+    """
+    orders = spark.read.parquet(out)
+    kept = judge_orders(orders, days=days).where(F.col("status") == "kept").select("order_id")
+    return daily_totals(orders.join(kept, "order_id", "left_semi")).orderBy("order_date")

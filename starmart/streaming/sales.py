@@ -23,7 +23,7 @@ from starmart.sources.staging import stage
 from starmart.streaming.common import BATCH, run, write_batch
 
 # Keys of micro-batch b are b * KEY_BLOCK + 1 .. b * KEY_BLOCK + n.
-KEY_BLOCK = 1 << 32
+KEY_BLOCK = 1 << 40
 
 
 def line_stream(spark: SparkSession, landing: str, loaded_at, max_files: int = 1000) -> DataFrame:

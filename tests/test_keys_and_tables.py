@@ -141,10 +141,38 @@ def test_shuffles_are_sized_from_the_input(spark):
         session.configure(spark, input_bytes=1024**4)
         assert int(spark.conf.get("spark.sql.shuffle.partitions")) == 4096
         session.configure(spark, input_bytes=100 * 1024**4)
-        assert int(spark.conf.get("spark.sql.shuffle.partitions")) == 50_000
+        assert int(spark.conf.get("spark.sql.shuffle.partitions")) == 409_600
         assert session.source_bytes(spark, data_root("sf0.001")) > 0
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_merge_recovers_a_table_left_aside(spark, tmp_path):
+    from starmart.operators.tables import merge_table
+
+    path = tmp_path / "dim"
+    merge_table(spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"), str(path), ["k"])
+    path.rename(f"{path}.replaced-stopped")
+    merged = merge_table(spark.createDataFrame([(2, "c")], "k long, v string"), str(path), ["k"])
+    assert sorted(map(tuple, merged.collect())) == [(1, "a"), (2, "c")]
+
+
+def test_rows_that_differ_in_which_column_is_null_are_no_repeats(spark):
+    from starmart.operators.quality import _table_profile
+
+    rows = spark.createDataFrame([("a", None), (None, "a")], "x string, y string")
+    assert _table_profile("t", rows).first()["repeated_rows"] == 0
+
+
+def test_a_busy_customer_fits_the_reports(spark):
+    from decimal import Decimal
+
+    from starmart.operators.facts import fact_customer_sales
+
+    lines = spark.createDataFrame([(1, Decimal("99999999.00"), 40, Decimal(0))], "order_id long, unit_price decimal(10,2), quantity int, discount decimal(7,6)")
+    orders = spark.sql("SELECT 1L AS order_id, 5L AS customer_id, DATE'2024-01-02' AS order_date")
+    fact = fact_customer_sales(lines, orders, spark.sql("SELECT 5L AS customer_id"), keyed=False, wide=True)
+    assert fact.first()["total_amount"] == Decimal("3999999960.00")

@@ -58,3 +58,7 @@ def test_fact_windows_are_partitioned(spark):
     plan = plan_of(df)
     assert "row_number()" in plan
     assert "hashpartitioning(__bucket" in plan
+
+
+def test_growth_report_does_not_read_suppliers(spark):
+    assert "suppliers.parquet" not in plan_of(jobs.monthly_growth(spark, data_root("sf0.001")))

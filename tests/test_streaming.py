@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from conftest import data_root
 from starmart.sources.schemas import ORDER_DETAILS
 from starmart.streaming import ingest, sales
 
@@ -103,3 +104,18 @@ def test_fact_stream_restart_keeps_each_line_once(spark, tmp_path):
     assert fact.select("sales_id").distinct().count() == 3
     second = fact.where("date_id = 20240103").first()
     assert (second.employee_id, second.shipper_id, second.total_amount) == (None, None, Decimal("9.90"))
+
+
+def test_late_orders_do_not_depend_on_how_files_land(spark, tmp_path):
+    from starmart.plans.late_orders import late_aware_daily_sales
+    from starmart.sources.readers import read_source
+    from starmart.streaming import late_orders
+
+    headers, lines = (read_source(spark, data_root("sf0.001"), n) for n in ("order_headers", "order_details"))
+    expected = late_aware_daily_sales(headers, lines).collect()
+    for files in (1, 6):
+        landing, out = str(tmp_path / f"landing{files}"), str(tmp_path / f"out{files}")
+        headers.repartition(files).write.parquet(landing)
+        stream = late_orders.header_stream(spark, landing, max_files=1)
+        late_orders.stream_daily_sales_late_aware(spark, stream, lines, out, f"{out}-checkpoint").awaitTermination()
+        assert late_orders.daily_result(spark, out).collect() == expected
