@@ -20,6 +20,7 @@ from starmart.plans import customer_reports as cr
 from starmart.plans import product_reports as pr
 from starmart.plans import sales_reports as sr
 from starmart.plans import supplier_reports as spr
+from starmart.plans import trade_reports as tr
 from starmart.sources import staging
 from starmart.sources.readers import read_source
 
@@ -566,9 +567,42 @@ def publish_reports(spark, root, warehouse=None, loaded_at=LOADED_AT, as_of=AS_O
     return marts.publish_reports(marts.MartBuild(spark, root, warehouse, loaded_at), as_of)
 
 
+def query_marts_by_name(spark, root, warehouse=None, loaded_at=LOADED_AT, database="starmart"):
+    """Build all marts, name their tables in ``database`` and compare the marts' monthly amounts."""
+    from starmart.plans import marts
+
+    warehouse = _warehouse(spark, "query_marts_by_name", warehouse)
+    marts.build_all_marts(spark, root, warehouse, loaded_at)
+    marts.MartBuild(spark, root, warehouse, loaded_at).register(database)
+    return marts.monthly_mart_amounts(spark, database)
+
+
 # Combined, approximate and modelled reports
 
 
+def bought_together(spark, root):
+    """Per active product, the five products most often bought in the same order."""
+    m = Marts(spark, root)
+    return tr.bought_together(m.lines, m.dim_product)
+
+
+def customer_retention(spark, root):
+    """Per month of first purchase and later month: returning customers and their spend."""
+    return tr.customer_retention(Marts(spark, root).customer_sales)
+
+
+def restock_plan(spark, root):
+    """Active products to reorder, with recent sales and the days their stock lasts."""
+    m = Marts(spark, root)
+    return tr.restock_plan(m.source("products"), m.suppliers, m.product_sales)
+
+
+def sales_cube(spark, root):
+    """Sales by year, category and customer country with every subtotal."""
+    m = Marts(spark, root)
+    return tr.sales_cube(m.sales(), m.categories, m.customers)
+
+
 def customer_360(spark, root):
     """One row per customer: orders, first and last order, both marts' spend, segment."""
     from starmart.plans.combined import customer_360 as report

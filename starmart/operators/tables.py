@@ -120,6 +120,14 @@ def swap_in(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def publish_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename the finished folder ``source`` to ``target``, which must not exist yet."""
+    fs, dst = _filesystem(spark, target)
+    fs.mkdirs(dst.getParent())
+    if fs.exists(dst) or not fs.rename(_filesystem(spark, source)[1], dst):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def restore_table(spark: SparkSession, path: str) -> None:
     """Put the last copy set aside back in place if a replacement stopped between its two renames."""
     fs, target = _filesystem(spark, path)

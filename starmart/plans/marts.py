@@ -8,13 +8,14 @@ only costs the step it was running.  Order: staging, then dimensions, then
 facts.
 
 Incremental loads of the sales fact (:meth:`MartBuild.append_sales_batch`)
-write each batch into its own partition and record it in a batch log, so a
-batch that is loaded again is skipped and a batch whose load stopped half
-way is replaced rather than doubled.
+add each batch as a partition of its own beside the built rows.  The finished
+partition is renamed into place, so it is there whole or not at all: a batch
+that is loaded again is skipped, and one whose load stopped is loaded anew.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -28,9 +29,11 @@ from starmart.operators.keys import with_row_keys
 from starmart.operators.tables import (
     ReferenceViolation,
     check_keys,
+    publish_folder,
     read_table,
     replace_table,
     swap_in,
+    table_exists,
 )
 from starmart.sources import staging
 from starmart.sources.readers import check_schema, read_source, source_path
@@ -70,6 +73,18 @@ FACT_TABLES = [
 CONCURRENT_WRITES = 4
 
 
+# The partition of ``fact_sales`` that a build writes; each later batch has its own.
+BUILT = "built"
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"
+
+
+def _with_order_year(fact: DataFrame) -> DataFrame:
+    return fact.withColumn("order_year", F.call_function("div", F.col("date_id"), F.lit(10000)).cast("int"))
+
+
 def in_parallel(*steps):
     """Run independent build steps on threads; re-raise the first failure."""
     with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
@@ -245,41 +260,53 @@ class MartBuild:
         ]
         return rules.key_column_violations(fact, checks, "fact_sales")
 
-    def write_sales_fact(self) -> None:
-        """Line-level sales fact partitioned by order year, checked before it is published.
+    def write_sales_fact(self, lines: DataFrame | None = None, orders: DataFrame | None = None) -> None:
+        """Line-level sales fact partitioned by load and order year, checked before it is published.
 
         The fact is written to a new folder, every non-NULL key is checked
-        against its dimension, and only then is the folder renamed into place.
+        against its dimension, and only then is the folder renamed into place,
+        together with the log of its highest key.  Without ``lines`` and
+        ``orders`` it covers all that is staged.
         """
-        rows = self.sales_rows(self.staged("order_details"), self.staged("order_headers"))
-        keyed = with_row_keys(rows, "sales_id").withColumn(
-            "order_year", F.call_function("div", F.col("date_id"), F.lit(10000)).cast("int")
+        rows = self.sales_rows(
+            self.staged("order_details") if lines is None else lines,
+            self.staged("order_headers") if orders is None else orders,
         )
         staged_path = self.path(f"_work_fact_sales_{uuid.uuid4().hex}")
-        self.write("fact_sales", keyed, ["order_year"], path=staged_path)
+        keyed = _with_order_year(with_row_keys(rows, "sales_id"))
+        self.write("fact_sales", keyed, ["order_year"], path=f"{staged_path}/load_batch={BUILT}")
         written = self.spark.read.parquet(staged_path)
         bad = self.sales_key_violations(written).limit(5).collect()
         if bad:
             raise ReferenceViolation(f"fact_sales keys missing from dimensions: {bad}")
+        self._log_keys(staged_path, BUILT, self.counts["fact_sales"])
         swap_in(self.spark, staged_path, self.path("fact_sales"))
 
     def fact_sales(self) -> DataFrame:
         return self.table("fact_sales").select("sales_id", *facts.FACT_SALES_COLUMNS)
 
     # incremental sales loads
+    def _log_keys(self, fact_path: str, batch_id: str, last_key: int) -> None:
+        """Reserve the keys up to ``last_key``; the log lies in the fact's folder, hidden from its readers."""
+        row = self.spark.createDataFrame([(batch_id, last_key)], "batch_id string, last_key bigint")
+        row.coalesce(1).write.mode("append").parquet(f"{fact_path}/_keys")
+
     def append_sales_batch(self, batch_id: str, lines: DataFrame, orders: DataFrame) -> bool:
         """Load one batch of staged order lines and headers into ``fact_sales``.
 
-        Returns False, writing nothing, when the batch log already holds
-        ``batch_id``.  Otherwise the calendar is extended to the batch's
-        order dates, the batch's rows get keys after the largest key in the
-        log, and they are written into the batch's own partition (replacing
-        it if an earlier attempt stopped before logging).  Existing rows are
-        never rewritten.  The log keeps each batch's highest key, so finding
-        the next key reads the log, not the fact.
+        Returns False, writing nothing, when the fact already has the batch.
+        Otherwise the calendar is extended to the batch's order dates, and
+        the batch's rows get keys after all keys handed out so far, whether
+        the fact was built by :meth:`write_sales_fact` or by earlier batches.
+        Existing rows are never rewritten.  Keys are reserved before the rows
+        are published, so a load that stops in between leaves a gap in the
+        keys but never a repeat.  Load one batch at a time.
         """
-        log = read_table(self.spark, self.path("_loaded_batches"))
-        if log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count():
+        if batch_id == BUILT or not re.fullmatch(r"[A-Za-z0-9.-]+", batch_id):
+            raise ValueError(f"a batch id has letters, digits, dots and hyphens, and is not {BUILT!r}: {batch_id!r}")
+        fact_path = self.path("fact_sales")
+        target = f"{fact_path}/load_batch={batch_id}"
+        if table_exists(self.spark, target):
             return False
         calendar = read_table(self.spark, self.path("dim_date"))
         if calendar is None:
@@ -287,21 +314,33 @@ class MartBuild:
         else:
             new_days = dims.extend_dim_date(calendar, orders)
             new_days.write.mode("append").parquet(self.path("dim_date"))
-        top = None if log is None else log.agg(F.max("last_key")).first()[0]
-        start = 1 if top is None else int(top) + 1
-        rows = with_row_keys(self.sales_rows(lines, orders), "sales_id", start=start)
+        log = read_table(self.spark, f"{fact_path}/_keys")
+        last_key = 0 if log is None else log.agg(F.max("last_key")).first()[0]
+        rows = with_row_keys(self.sales_rows(lines, orders), "sales_id", start=last_key + 1)
         written = Observation(f"batch_{batch_id}")
-        rows.withColumn("load_batch", F.lit(batch_id)).observe(
-            written, F.count(F.lit(1)).alias("rows")
-        ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "load_batch"
-        ).parquet(self.path("fact_sales"))
-        last_key = start - 1 + written.get["rows"]
-        self.spark.createDataFrame(
-            [(batch_id, last_key)], "batch_id string, last_key bigint"
-        ).write.mode("append").parquet(self.path("_loaded_batches"))
+        staged_path = self.path(f"_work_batch_{uuid.uuid4().hex}")
+        _with_order_year(rows).observe(written, F.count(F.lit(1)).alias("rows")).write.partitionBy(
+            "order_year"
+        ).parquet(staged_path)
+        self._log_keys(fact_path, batch_id, last_key + written.get["rows"])
+        publish_folder(self.spark, staged_path, target)
+        self.counts.pop("fact_sales", None)
         return True
 
+    # tables by name
+    def register(self, database: str) -> None:
+        """Make every dimension and fact a view in ``database``, to be queried by name.
+
+        A view reads whatever its table's folder holds at the time, so rebuilt
+        tables and appended batches show under the same names.
+        """
+        schema = _quoted(database)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} LOCATION '{self.path('_views')}'")
+        for name in DIMENSION_TABLES + FACT_TABLES:
+            columns = "* EXCEPT (load_batch)" if name == "fact_sales" else "*"
+            source = _quoted(self.path(name))
+            self.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS SELECT {columns} FROM parquet.{source}")
+
     # validations
     def write_validations(self) -> None:
         """Source validation reports, kept as tables next to the marts."""
@@ -379,6 +418,28 @@ def build_all_marts(spark, root, warehouse, loaded_at=LOADED_AT) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def monthly_mart_amounts(spark: SparkSession, database: str) -> DataFrame:
+    """Amounts of the four facts side by side, per calendar month, read by table name.
+
+    Rows without a date form a month of their own.  The marts treat discounts
+    and discontinued products differently, so their amounts differ.
+    """
+    amounts = {
+        "supplier_amount": ("fact_supplier_purchases", "total_purchase_amount", "purchase_date"),
+        "product_amount": ("fact_product_sales", "total_sales", None),
+        "customer_amount": ("fact_customer_sales", "total_amount", None),
+        "sales_amount": ("fact_sales", "total_amount", None),
+    }
+    parts = []
+    for name, (table, amount, day) in amounts.items():
+        year = f"year({day})" if day else "CAST(date_id DIV 10000 AS INT)"
+        month = f"month({day})" if day else "CAST(date_id DIV 100 % 100 AS INT)"
+        columns = ", ".join(f"{f'SUM({amount})' if n == name else 'NULL'} AS {n}" for n in amounts)
+        parts.append(f"SELECT {year} AS year, {month} AS month, {columns} FROM {_quoted(database)}.{table} GROUP BY 1, 2")
+    sums = ", ".join(f"CAST(SUM({n}) AS DECIMAL(28,2)) AS {n}" for n in amounts)
+    return spark.sql(f"SELECT year, month, {sums} FROM ({' UNION ALL '.join(parts)}) GROUP BY year, month")
+
+
 REPORTS = [
     "supplier_performance",
     "supplier_performance_rounded",
