@@ -74,10 +74,18 @@ def findings(docs: DataFrame) -> DataFrame:
     )
 
 
-def fit(labelled: DataFrame, sample: int = 50_000, trees: int = 30) -> PipelineModel:
-    """Train on ``labelled`` findings (with a column is_secret, 0 or 1), at most about ``sample`` of them."""
+def fit(labelled: DataFrame, sample: int = 50_000, trees: int = 30) -> PipelineModel | float:
+    """Train on ``labelled`` findings (with a column is_secret, 0 or 1), at most about ``sample`` of them.
+
+    Labels that are all alike leave nothing to learn: the result is then their
+    common value as the score of every finding, and 1 without any label, so
+    that nothing is taken for a false positive unseen.
+    """
     labelled = labelled.where("is_secret is not null").withColumn("label", F.col("is_secret").cast("double"))
-    share = min(1.0, sample / max(1, labelled.count()))
+    total, lowest, highest = labelled.agg(F.count("label"), F.min("label"), F.max("label")).first()
+    if lowest == highest:
+        return 1.0 if lowest is None else lowest
+    share = min(1.0, sample / total)
     chosen = F.pmod(F.xxhash64("doc_id", "place"), F.lit(1_000_003)) < share * 1_000_003
     hashed = FeatureHasher(inputCols=_WORDS, outputCol="context", numFeatures=256)
     vector = VectorAssembler(inputCols=[*_NUMBERS, "context"], outputCol="features")
@@ -85,12 +93,15 @@ def fit(labelled: DataFrame, sample: int = 50_000, trees: int = 30) -> PipelineM
     return Pipeline(stages=[hashed, vector, forest]).fit(labelled.where(chosen))
 
 
-def scan(docs: DataFrame, model: PipelineModel, threshold: float = 0.5) -> DataFrame:
+def scan(docs: DataFrame, model: PipelineModel | float, threshold: float = 0.5) -> DataFrame:
     """All findings in ``docs`` with the forest's score and whether they count as secrets.
 
     Returns doc_id, place, length, secret_sha256 (never the secret itself), score and is_secret.
     """
-    judged = model.transform(findings(docs)).withColumn("score", vector_to_array("probability")[1])
+    if isinstance(model, float):
+        judged = findings(docs).withColumn("score", F.lit(model))
+    else:
+        judged = model.transform(findings(docs)).withColumn("score", vector_to_array("probability")[1])
     return judged.select(
         "doc_id",
         "place",

@@ -205,3 +205,12 @@ def test_secrets_are_told_from_numbers(spark):
     labelled = secrets.findings(table).withColumn("is_secret", (F.col("doc_id") < 60).cast("int"))
     found = secrets.scan(table, secrets.fit(labelled.where("doc_id % 2 = 0")))
     assert {r.doc_id for r in found.where("is_secret").collect()} == set(range(60))
+
+
+@pytest.mark.parametrize(("label", "expected"), [(None, True), (0, False), (1, True)])
+def test_secret_labels_of_one_kind_decide_for_all(spark, label, expected):
+    # An invented key, not a real credential.
+    table = spark.createDataFrame([(1, "use token = 3f9a6b2c8d1e4f507a6b9c8d2e1f3a4b now", None)], "doc_id long, text string, path string")
+    labelled = secrets.findings(table).withColumn("is_secret", F.lit(label).cast("int"))
+    assert [r.is_secret for r in secrets.scan(table, secrets.fit(labelled)).collect()] == [expected]
+    assert secrets.scan(table.limit(0), secrets.fit(labelled.limit(0))).count() == 0
