@@ -67,19 +67,14 @@ def source_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def read_source(spark: SparkSession, root: str, name: str, verify: bool = False) -> DataFrame:
+def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read source ``name`` from folder ``root`` with its declared schema.
 
-    The declared schema is given to the reader, so planning touches no
-    file; a value that cannot be read as its type fails the job that reads
-    it.  With ``verify=True`` the footer types are checked first, so that a
-    load can refuse a source before it writes anything.
+    The file's own columns are checked first, from a Parquet footer: Spark
+    would read a column that is missing from the file as NULL.
     """
-    spec = SOURCES[name]
     path = source_path(root, name)
-    if verify:
-        return conform(spark.read.parquet(path), spec)
-    return spark.read.schema(spec.schema).parquet(path)
+    return conform(spark.read.parquet(path), SOURCES[name])
 
 
 def read_sources(spark: SparkSession, root: str, names=None) -> dict[str, DataFrame]:

@@ -84,7 +84,17 @@ def test_schema_mismatch_stops_a_read(spark, tmp_path):
     )
     bad.write.parquet(str(folder / "categories.parquet"))
     with pytest.raises(SchemaMismatch):
-        read_source(spark, str(folder), "categories", verify=True)
+        read_source(spark, str(folder), "categories")
+
+
+def test_a_missing_source_column_stops_a_job(spark, tmp_path):
+    from starmart import jobs
+    from starmart.sources.readers import SchemaMismatch
+
+    lines = read_source(spark, data_root("sf0.001"), "order_details")
+    lines.drop("discount").write.parquet(str(tmp_path / "order_details.parquet"))
+    with pytest.raises(SchemaMismatch, match="discount is missing"):
+        jobs.stage_order_details(spark, str(tmp_path))
 
 
 def test_defaults_fill_only_missing_columns(spark):
