@@ -11,7 +11,9 @@ again, until no sequence is saved.
 from __future__ import annotations
 
 import functools
+import json
 import re
+import unicodedata
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -31,6 +33,12 @@ REMEMBERED_WORDS = 800_000
 # A full stop or comma that ends a word is a token of its own.
 _ENDING = re.compile(rb"(?<=[a-z0-9])(?=[.,][ \n])")
 
+_BYTES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+
+
+def _is_plain(word: str) -> bool:
+    return word.isalpha() and word.islower() and (word.isascii() or unicodedata.is_normalized("NFC", word))
+
 
 class WordTokenizer:
     """Tokenises white-space separated words and remembers their ids.
@@ -44,6 +52,9 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
+        # Lower-case words of letters alone need no normalising and no splitting.
+        plain = json.loads(definition) | {"normalizer": None, "pre_tokenizer": _BYTES}
+        self._letters = Tokenizer.from_str(json.dumps(plain))
         self._ids: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
@@ -54,10 +65,12 @@ class WordTokenizer:
         if len(self._ids) + len(new) > REMEMBERED_WORDS:
             self._ids = {}
             new = list(set().union(*split))
-        for start in range(0, len(new), 10_000):
-            words = new[start : start + 10_000]
-            found = self._tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-            self._ids.update((w, array("I", e.ids).tobytes()) for w, e in zip(words, found, strict=True))
+        letters, others = [], []
+        for word in map(bytes.decode, new):
+            (letters if _is_plain(word) else others).append(word)
+        for tokenizer, words in ((self._letters, letters), (self._tokenizer, others)):
+            found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
+            self._ids.update((w.encode(), array("I", e.ids).tobytes()) for w, e in zip(words, found, strict=True))
         for words in split:
             yield b"".join(map(self._ids.__getitem__, words))
 
