@@ -8,13 +8,11 @@ batch builders define it.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from starmart.functions.dates import date_key
+from starmart.functions.money import money_sum, to_money
 from starmart.operators import facts
 from starmart.operators.keys import with_row_keys
 from starmart.plans.customer_reports import segment_of
@@ -71,7 +69,7 @@ def stream_fact_sales(lines: DataFrame, context: SalesContext, table: str, check
     """Append each micro-batch's enriched lines to the sales fact at ``table``.
 
     ``sales_id`` is distinct and never NULL: micro-batch ``b`` numbers its
-    rows from ``b * 2**32 + 1``.  A replayed micro-batch replaces its own
+    rows from ``b * KEY_BLOCK + 1``.  A replayed micro-batch replaces its own
     partition, so a restart neither drops nor repeats a line.
     """
 
@@ -129,82 +127,51 @@ def current_category_totals(spark: SparkSession, table: str) -> DataFrame:
     return written.where(F.col(BATCH) == latest).drop(BATCH)
 
 
-_UNIT = 10**8  # net amounts have eight decimal places: price (2) times rate (6)
-_HALF_CENT = 10**6 // 2
-
-
-def _cents(units: int) -> int:
-    """Round an amount of 1e-8 units half up (away from zero) to cents."""
-    sign = -1 if units < 0 else 1
-    return sign * ((abs(units) + _HALF_CENT) // 10**6)
-
-
-def _update_spend(key, frames, state):
-    """Per customer: exact net per day in the state; spend = sum of the days' cents.
-
-    Days whose lines all lack a net amount add nothing; a customer with no
-    valued day has a NULL spend.
-    """
-    days: dict[int, int] = {}
-    if state.exists:
-        stored_days, stored_units = state.get
-        days = dict(zip(stored_days, stored_units))
-    for frame in frames:
-        valued = frame[frame["has_net"]]
-        for day, units in valued.groupby("date_id")["net_units"].sum().items():
-            days[int(day)] = days.get(int(day), 0) + int(units)
-    state.update((list(days.keys()), list(days.values())))
-    spend = Decimal(sum(_cents(u) for u in days.values())).scaleb(-2) if days else None
-    yield pd.DataFrame({"customer_id": [int(key[0])], "spend": [spend]})
-
-
 def stream_customer_spend(lines: DataFrame, orders: DataFrame, customers: DataFrame, table: str,
                           checkpoint: str, available_now: bool = True):
-    """Keep each customer's running net spend and segment as lines arrive.
+    """Keep each customer's running net spend per day as lines arrive.
 
-    The state per customer is its exact net amount per day (as integer
-    1e-8 units), so the spend is the same sum of daily totals rounded to
-    cents that the customer sales fact defines.  Each micro-batch writes the
-    customers it changed; :func:`current_segments` reads the latest row per
-    customer.
+    The state store holds the exact net amount of every customer and day, so
+    a customer with a large share of all lines is summed on every task first
+    and then spread over its days.  Each micro-batch writes the days it
+    changed; :func:`current_spend` and :func:`current_segments` read the
+    latest amounts.
     """
     dated = orders.where(F.col("order_date").isNotNull()).join(
         customers.select("customer_id"), "customer_id"
     )
-    headers = dated.select(
-        "order_id", "customer_id", (F.year("order_date") * 10000 + F.month("order_date") * 100
-                                    + F.dayofmonth("order_date")).cast("int").alias("date_id")
-    )
+    headers = dated.select("order_id", "customer_id", date_key("order_date").alias("date_id"))
     net = F.col("unit_price") * F.col("quantity") * (F.lit(1) - F.col("discount"))
-    enriched = lines.select("order_id", net.alias("net")).join(headers, "order_id").select(
-        "customer_id",
-        "date_id",
-        F.col("net").isNotNull().alias("has_net"),
-        F.coalesce((F.col("net") * F.lit(_UNIT)).cast("bigint"), F.lit(0).cast("bigint")).alias("net_units"),
-    )
-    spend = enriched.groupBy("customer_id").applyInPandasWithState(
-        _update_spend,
-        "customer_id bigint, spend decimal(28,2)",
-        "days array<int>, units array<bigint>",
-        "update",
-        GroupStateTimeout.NoTimeout,
+    days = (
+        lines.select("order_id", net.alias("net"))
+        .join(headers, "order_id")
+        .groupBy("customer_id", "date_id")
+        .agg(to_money(F.sum("net"), 28).alias("total_amount"))
     )
 
     def load(batch: DataFrame, batch_id: int):
-        write_batch(batch.withColumn("customer_segment", segment_of(F.col("spend"))), table, batch_id)
+        write_batch(batch, table, batch_id)
 
-    writer = spend.writeStream.outputMode("update").foreachBatch(load).option(
+    writer = days.writeStream.outputMode("update").foreachBatch(load).option(
         "checkpointLocation", checkpoint
     )
     return run(writer, available_now)
 
 
+def current_spend(spark: SparkSession, table: str) -> DataFrame:
+    """customer_id and spend: the latest amounts of a customer's days, each rounded once to cents.
+
+    A customer whose lines all lack a net amount has a NULL spend.
+    """
+    # A struct is never NULL, so a day's latest amount counts even where it is NULL.
+    latest = F.max_by(F.struct("total_amount"), F.col(BATCH)).alias("now")
+    days = spark.read.parquet(table).groupBy("customer_id", "date_id").agg(latest)
+    return days.groupBy("customer_id").agg(money_sum("now.total_amount").alias("spend"))
+
+
 def current_segments(spark: SparkSession, table: str, customers: DataFrame) -> DataFrame:
-    """The latest spend and segment of every customer in the maintained table."""
-    updates = spark.read.parquet(table)
-    latest = updates.groupBy("customer_id").agg(
-        F.max_by(F.struct("spend", "customer_segment"), F.col(BATCH)).alias("now")
-    )
-    return latest.join(customers.select("customer_id", "company_name"), "customer_id").select(
-        "customer_id", "company_name", F.col("now.customer_segment").alias("customer_segment")
+    """The segment of every customer with lines, by the latest spend."""
+    names = customers.select("customer_id", "company_name")
+    return current_spend(spark, table).join(names, "customer_id").select(
+        "customer_id", "company_name", segment_of(F.col("spend")).alias("customer_segment")
     )

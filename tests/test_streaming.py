@@ -43,35 +43,36 @@ def test_ingest_rejects_a_bad_file_and_never_repeats(spark, tmp_path):
     assert spark.read.parquet(rejects).count() == 1
 
 
-class _State:
-    def __init__(self, value=None):
-        self.value = value
-
-    @property
-    def exists(self):
-        return self.value is not None
-
-    @property
-    def get(self):
-        return self.value
-
-    def update(self, value):
-        self.value = value
-
-
-def test_customer_spend_state_rounds_each_day_once():
-    import pandas as pd
-
-    state = _State()
-    # Two lines on one day: 0.004 + 0.004 = 0.008 rounds to 0.01 once per day.
-    frame = pd.DataFrame({"date_id": [20200101, 20200101], "has_net": [True, True],
-                          "net_units": [400_000, 400_000]})
-    out = next(sales._update_spend((7,), iter([frame]), state))
-    assert out["spend"][0] == Decimal("0.01")
-    later = pd.DataFrame({"date_id": [20200102], "has_net": [False], "net_units": [0]})
-    out = next(sales._update_spend((7,), iter([later]), state))
-    assert out["spend"][0] == Decimal("0.01")
-    assert sales._cents(-1_500_000) == -2 and sales._cents(1_499_999) == 1
+def test_customer_spend_rounds_each_day_once_over_all_files(spark, tmp_path):
+    landing, table, checkpoint = str(tmp_path / "landing"), str(tmp_path / "spend"), str(tmp_path / "cp")
+    # Made-up headers: customer 5 has two orders on one day and one on the next, customer 6 and 7 one each.
+    orders = spark.createDataFrame(
+        [(1, 5, dt.date(2024, 1, 2)), (2, 5, dt.date(2024, 1, 2)), (3, 5, dt.date(2024, 1, 3)),
+         (4, 6, dt.date(2024, 1, 2)), (5, 7, dt.date(2024, 1, 2)), (6, 8, dt.date(2024, 1, 2)), (7, 5, None)],
+        "order_id bigint, customer_id bigint, order_date date",
+    )
+    names = [(5, "five"), (6, "six"), (7, "seven")]
+    customers = spark.createDataFrame(names, "customer_id bigint, company_name string")
+    cent = Decimal("0.01")
+    files = [
+        [(1, 10, cent, 1, 0.6), (4, 10, Decimal("-0.01"), 1, 0.5), (5, 10, None, 1, 0.0)],
+        # Order 6 is of an unknown customer and order 7 has no date.
+        [(2, 10, cent, 1, 0.6), (3, 10, cent, None, 0.0), (6, 10, cent, 1, 0.0), (7, 10, cent, 1, 0.0)],
+        [(4, 10, Decimal("99999999.99"), 2, 0.0)],
+    ]
+    expected = [
+        {5: Decimal("0.00"), 6: Decimal("-0.01"), 7: None},
+        {5: Decimal("0.01"), 6: Decimal("-0.01"), 7: None},
+        {5: Decimal("0.01"), 6: Decimal("199999999.98"), 7: None},
+    ]
+    for rows, spends in zip(files, expected, strict=True):
+        _land(spark, rows, landing)
+        for _ in range(2):  # a restart adds nothing
+            stream = sales.line_stream(spark, landing, "2026-01-01 00:00:00")
+            sales.stream_customer_spend(stream, orders, customers, table, checkpoint).awaitTermination()
+        assert {r.customer_id: r.spend for r in sales.current_spend(spark, table).collect()} == spends
+    segments = sales.current_segments(spark, table, customers).orderBy("customer_id").collect()
+    assert [tuple(r) for r in segments] == [(5, "five", "Standard"), (6, "six", "VIP"), (7, "seven", "Standard")]
 
 
 def test_fact_stream_restart_keeps_each_line_once(spark, tmp_path):
