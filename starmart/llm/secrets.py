@@ -1,7 +1,8 @@
 """Find leaked credentials and sort out false positives with a random forest.
 
-Long runs of letters and digits are candidates.  Most are identifiers, hashes
-or numbers, so a forest trained on labelled findings judges each by its
+Long runs of letters and digits are candidates, and so is every value assigned
+to a password, secret, key or token, however short.  Most are identifiers,
+hashes or numbers, so a forest trained on labelled findings judges each by its
 length, its changes between kinds of characters, how much of it dictionary
 words cover, the path of the file and the neighbouring words.  Everything runs
 in Spark's own expressions and MLlib.
@@ -20,6 +21,17 @@ from starmart.llm import tables
 
 # At least 16 characters of keys, tokens and encoded bytes, one of them a digit.
 RUN = r"(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}"
+# A name that holds a credential, and the sign that assigns a value to it.
+NAME = r"(?i:passw|passphrase|pwd|secret|key|token)[A-Za-z0-9_-]*+[\\\"'`\]]*+"
+SIGN = r"[=:]{1,2}+>?+"
+# Marks a word whose value the words before it assign, and the two ends of a candidate.
+ASSIGNED, EDGE = "\x02", "\x01"
+# Groups: the text up to the value, then the value in double or single quotes or bare, or a run.
+CANDIDATE = (
+    rf"((?:{ASSIGNED}(?:{SIGN})?+|(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]*{NAME}{SIGN})\\?+)"
+    r"""(?:"([^"\x00-\x20]+)|'([^'\x00-\x20]+)|([^\x00-\x20"'`,;&=:\\][^\x00-\x20"'`,;&]*))"""
+    rf"|({RUN})"
+)
 CHANGES = r"(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[a-z0-9])|(?<=[0-9])(?=[A-Za-z])"
 SOUNDS = r"(?<=[aeiou])(?=[b-df-hj-np-tv-z])|(?<=[b-df-hj-np-tv-z])(?=[aeiou])"
 # Words that mark identifiers, file names and placeholders rather than random keys.
@@ -34,27 +46,50 @@ _WORDS = ["path", "before", "prefix", "after"]
 def findings(docs: DataFrame) -> DataFrame:
     """Every candidate in ``docs`` (doc_id, text, path): doc_id, place (word number), candidate and features.
 
-    A NULL text has no candidates; a NULL path counts as empty.  Several in one
-    word are judged by the first.
+    A word with several candidates gives a row for each.  A value ends with its
+    word.  A NULL text has no candidates; a NULL path counts as empty.
     """
-    texts = docs.where(F.col("text").rlike(RUN)).select(
+    texts = docs.where(F.col("text").rlike(rf"{RUN}|{NAME}{tables.SPACE[:-1]}*+[=:]")).select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(F.col("path").cast("string"), F.lit("")).alias("path"),
-        F.split("text", tables.SPACE).alias("words"),
+        F.split(F.translate("text", ASSIGNED + EDGE, "\x03\x03"), tables.SPACE).alias("words"),
     )
-    places = F.filter(F.transform("words", lambda w, i: F.when(w.rlike(RUN), i)), lambda i: i.isNotNull())
     near = lambda i, k: F.coalesce(F.get("words", i + k), F.lit(""))
+    earlier = lambda i: F.concat_ws(" ", F.when(i > 1, near(i, -2)), F.when(i > 0, near(i, -1)))
+    # The sign stands at the end of the words before, or at the start of this one.
+    assigned = lambda w, i: (near(i, -1).rlike("[=:]>?$") | w.rlike("^[=:]")) & F.concat(earlier(i), F.lit(ASSIGNED), w).rlike(
+        rf"{NAME} ?(?:{SIGN}{ASSIGNED}|{ASSIGNED}{SIGN})"
+    )
+    marked = F.transform("words", lambda w, i: F.when(assigned(w, i), F.concat(F.lit(ASSIGNED), w)).otherwise(w))
+    places = F.filter(
+        F.transform(marked, lambda w, i: F.when(w.rlike(CANDIDATE), F.struct(i.alias("place"), w.alias("word")))),
+        lambda f: f.isNotNull(),
+    )
     found = F.transform(
         places,
-        lambda i: F.struct(
-            i.alias("place"),
-            near(i, 0).alias("word"),
-            F.concat_ws(" ", F.when(i > 1, near(i, -2)), F.when(i > 0, near(i, -1))).alias("before"),
-            near(i, 1).alias("after"),
+        lambda f: F.struct(
+            f["place"].alias("place"),
+            earlier(f["place"]).alias("earlier"),
+            near(f["place"], 1).alias("later"),
+            # Text and candidates take turns.
+            F.split(F.regexp_replace(f["word"], CANDIDATE, f"$1{EDGE}$2$3$4$5{EDGE}"), EDGE).alias("parts"),
         ),
     )
     rows = texts.select("doc_id", "path", F.explode(found).alias("f")).select("doc_id", "path", "f.*")
-    rows = rows.withColumn("candidate", F.regexp_extract("word", RUN, 0))
+    rows = rows.select("*", F.posexplode("parts").alias("at", "part")).where("at % 2 = 1")
+    part = lambda k: F.get("parts", F.col("at") + k)
+    # Names and words further away than this say nothing about the candidate.
+    lead = F.right(F.concat(F.when(F.col("at") == 1, F.concat("earlier", F.lit(" "))).otherwise(""), part(-1)), F.lit(200))
+    rest = F.left(part(1), F.lit(200))
+    rows = rows.select(
+        "doc_id",
+        "place",
+        "path",
+        # What closes the expression around a value is not part of it.
+        F.regexp_replace("part", r"(?<=.)[\\)\]}>]+$", "").alias("candidate"),
+        lead.alias("lead"),
+        F.when(rest.rlike("[A-Za-z_]"), rest).otherwise(F.col("later")).alias("after"),
+    )
     size, c = F.length("candidate"), F.col("candidate")
     share = lambda pattern: F.regexp_count(c, F.lit(pattern)) / size
     return rows.select(
@@ -62,8 +97,8 @@ def findings(docs: DataFrame) -> DataFrame:
         "place",
         "candidate",
         "path",
-        F.lower(F.regexp_extract("before", r"([A-Za-z_]*)[^A-Za-z_]*$", 1)).alias("before"),
-        F.lower(F.regexp_extract("word", r"^[^A-Za-z]*([A-Za-z_]+)[=:]", 1)).alias("prefix"),
+        F.lower(F.regexp_extract("lead", r"([A-Za-z_]*)[^A-Za-z_]*$", 1)).alias("before"),
+        F.lower(F.regexp_extract("lead", r"([A-Za-z_]+)[^A-Za-z_=:]*[=:][^A-Za-z_]*$", 1)).alias("prefix"),
         F.lower(F.regexp_extract("after", r"[A-Za-z_]+", 0)).alias("after"),
         size.cast("double").alias("length"),
         share("[0-9]").alias("digits"),

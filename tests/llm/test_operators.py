@@ -214,3 +214,23 @@ def test_secret_labels_of_one_kind_decide_for_all(spark, label, expected):
     labelled = secrets.findings(table).withColumn("is_secret", F.lit(label).cast("int"))
     assert [r.is_secret for r in secrets.scan(table, secrets.fit(labelled)).collect()] == [expected]
     assert secrets.scan(table.limit(0), secrets.fit(labelled.limit(0))).count() == 0
+
+
+def test_every_candidate_of_a_word_and_short_assigned_values_are_found(spark):
+    # Invented keys and passwords, not real credentials.
+    first, second = "123e4567-e89b-12d3-a456-426614174000", "Zm9vYmFyL2Jhei9xdXV4MTIz"
+    expected = {
+        f'{{"id":"{first}","token":"{second}"}}': [("id", first), ("token", second)],
+        f"https://host/?id={first}&api_key=abc&x=1": [("id", first), ("api_key", "abc")],
+        f"{first},{second}": [("", first), ("", second)],
+        "password = hunter then": [("password", "hunter")],
+        "Password: 'hunter' then": [("password", "hunter")],
+        '{"secret" :"letters"}': [("secret", "letters")],
+        "my-long-name-for-the-1st-token=abc": [("token", "abc")],
+        "the key to the token was lost": [],
+        'token = "" and password=': [],
+    }
+    table = spark.createDataFrame([(i, t, None) for i, t in enumerate(expected)], "doc_id long, text string, path string")
+    found = secrets.findings(table).collect()
+    for i, own in enumerate(expected.values()):
+        assert sorted((r.prefix.split("-")[-1], r.candidate) for r in found if r.doc_id == i) == sorted(own)
