@@ -46,6 +46,10 @@ def shingles(text: bytes, length: int) -> np.ndarray:
     return np.unique(tables.run_hashes(words, min(length, len(words)))) if len(words) else words
 
 
+def _set_hash(grams: np.ndarray) -> bytes:
+    return tables.xxhash.xxh3_128_digest(grams.tobytes())
+
+
 def _cells(grams: np.ndarray) -> np.ndarray:
     return (grams >> np.uint64(46)).astype(np.int64)
 
@@ -86,7 +90,7 @@ def _profile(docs: DataFrame, length: int, percent: int, ranks: np.ndarray) -> D
                 odd = np.flatnonzero(np.bincount((grams & np.uint64(63)).astype(np.int64), minlength=64) & 1)
                 bits = np.bitwise_or.reduce(np.uint64(1) << odd.astype(np.uint64)) if len(odd) else np.uint64(0)
                 sizes.append(n)
-                sets.append(tables.xxhash.xxh3_128_digest(grams.tobytes()))
+                sets.append(_set_hash(grams))
                 parity.append(bits)
                 firsts.append(rarest.view(np.int64))
             yield pa.record_batch(
@@ -129,21 +133,34 @@ def _shared_grams(lists: DataFrame) -> DataFrame:
     )
 
 
-def _only(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """Drop nearly all ``docs`` that are not ``members``, so that few texts are shuffled to join them.
+def _only(docs: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """Drop nearly all ``docs`` whose ``key`` no member has, so that few texts are shuffled to join them.
 
-    Ids are compared by a short hash; its distinct values are at most ``CELLS`` rows.
+    Keys are compared by a short hash; its distinct values are at most ``CELLS`` rows.
     """
-    short = F.pmod(F.xxhash64("id"), F.lit(CELLS)).alias("short")
+    short = F.pmod(F.xxhash64(key), F.lit(CELLS)).alias("short")
     return docs.withColumn("short", short).join(F.broadcast(members.select(short).distinct()), "short", "left_semi").drop("short")
 
 
+def _one_text_each(docs: DataFrame, members: DataFrame, length: int) -> DataFrame:
+    """A text (class, text) for each of ``members`` (class, set, id), found by its set, as ids may repeat."""
+
+    def add_set(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [_set_hash(shingles(text, length)) for text in batch["text"].to_pylist()]
+            yield pa.record_batch({"set": pa.array(sets, pa.binary()), "text": batch["text"]})
+
+    texts = _only(docs, members, "id").select("text").mapInArrow(add_set, "set binary, text binary")
+    return _only(texts, members, "set").dropDuplicates(["set"]).join(members, "set").select(F.col("class").alias("id"), "text")
+
+
 def _may_link(x: dict[str, np.ndarray], i: int, others: slice | np.ndarray, percent: int) -> np.ndarray:
     """Which ``others`` pass the length, position and suffix filters against row ``i``."""
     n, at, bits = x["n"], x["at"], x["parity"]
     both = np.minimum(n[i] - at[i], n[others] - at[others])
     either = np.maximum(n[i] + at[others], n[others] + at[i])
-    apart = np.bitwise_count(bits[i] ^ bits[others]).astype(np.int64)
+    # Unsigned, as the bits of a negative number would be counted in its absolute value.
+    apart = np.bitwise_count((bits[i] ^ bits[others]).view(np.uint64)).astype(np.int64)
     total = n[i] + n[others]
     # |A and B| = (|A| + |B| - apart) / 2 at most, |A or B| = (|A| + |B| + apart) / 2 at least.
     return (100 * both >= percent * either) & (100 * (total - apart) >= percent * (total + apart))
@@ -247,15 +264,16 @@ def link(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     folder = tables.work_folder(docs, "jaccard-join")
     docs = docs.select(tables.id_of().alias("id"), tables.text_bytes().alias("text"))
     profiles = tables.written(_profile(docs, length, percent, _count_cells(docs, length)), folder, "profiles")
-    # Texts with the same set are one class, named by its smallest id.
-    classes = profiles.where("n > 0").groupBy("set").agg(F.min("id").alias("class"))
-    heads = profiles.where("n > 0").join(classes, (profiles["set"] == classes["set"]) & (F.col("id") == F.col("class")), "left_semi")
-    heads = heads.dropDuplicates(["id", "set"])
+    # Texts with the same set are one class.  Ids may repeat or be missing, so classes have numbers of their own.
+    classes = profiles.where("n > 0").groupBy("set").agg(F.min("id").alias("id"))
+    classes = tables.written(classes.withColumn("class", F.monotonically_increasing_id()), folder, "classes")
+    heads = profiles.where("n > 0").drop("id").dropDuplicates(["set"]).join(classes.select("set", F.col("class").alias("id")), "set")
     lists = _shared_grams(heads.select("id", "n", "parity", F.posexplode("grams").alias("at", "gram")))
     lists = tables.written(lists, folder, "lists")
     pairs = tables.written(_candidates(lists, percent), folder, "pairs")
     members = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = tables.written(_only(docs, members).join(members, "id").dropDuplicates(["id"]), folder, "texts")
+    wanted = tables.written(classes.join(members.withColumnRenamed("id", "class"), "class", "left_semi"), folder, "members")
+    texts = tables.written(_one_text_each(docs, wanted, length), folder, "texts")
     links = tables.written(_verified(pairs, texts, length, percent), folder, "links")
     joined = components(links, folder, "first")
     # Every class with a candidate in some list is in a pair; those are tried across components.
@@ -265,8 +283,10 @@ def link(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     links = links.union(tables.written(_verified(more, texts, length, percent), folder, "more-links"))
     joined = components(links, folder, "second")
     named = classes.join(joined, F.col("class") == F.col("node"), "left").select(
-        "set", F.coalesce("component", "class").alias("component")
+        "set", "id", F.coalesce("component", "class").alias("group")
     )
+    smallest = named.groupBy("group").agg(F.min("id").alias("component"))
+    named = named.join(smallest, "group").select("set", "component")
     return profiles.join(named, "set", "left").select(
         tables.given_id("id").alias("doc_id"),
         F.col("n").alias("n_shingles"),

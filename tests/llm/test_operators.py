@@ -119,6 +119,22 @@ def test_similar_texts(docs):
         assert found[d].component_id == min(group[d], key=lambda e: (e is None, e))
 
 
+def test_similar_texts_without_or_with_repeated_ids(spark):
+    # Invented texts: two near copies of each of 12 bases, nearly all under two ids.
+    rng = random.Random(8)
+    bases = [[f"w{rng.randrange(5000)}" for _ in range(80)] for _ in range(12)]
+    texts = [(k, " ".join([*b, end])) for k, b in enumerate(bases) for end in ("x", "y")]
+    ids = [k if end else (None if k % 2 else 50) for k in range(12) for end in (0, 1)]
+    table = spark.createDataFrame([(i, t) for i, (_, t) in zip(ids, texts, strict=True)], "doc_id long, text string")
+    found = [(r.doc_id, r.component_id) for r in jaccard_join.link(table, length=3, percent=90).collect()]
+    expected = []
+    for k in range(12):
+        own = [None if k % 2 else 50, k]
+        expected += [(i, k) for i in own]
+    order = lambda pair: (pair[0] is None, pair[0] or 0, pair[1] is None, pair[1] or 0)
+    assert sorted(found, key=order) == sorted(expected, key=order)
+
+
 def test_mix_meets_targets_and_repeats(docs):
     found = mixing.mix_sources(docs, weights=(5, 1), block_words=8)
     again = rows(mixing.mix_sources(docs, weights=(5, 1), block_words=8))
