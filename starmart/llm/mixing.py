@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm import tables
@@ -78,6 +78,21 @@ def _block(slot: pd.Series, blocks: pd.Series, source: pd.Series) -> pd.Series:
     return pd.Series(permuted(slot % blocks, blocks, source.to_numpy() * 8 + turn))
 
 
+def _sizes() -> list[Column]:
+    """A text's source and its number of words."""
+    size = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0))
+    return [F.col("source").cast("string").alias("source"), size.cast("long").alias("size")]
+
+
+def _plan(rows: DataFrame, weights: Sequence[float]) -> pd.DataFrame:
+    """Per source of ``rows`` (source, size, before), in code-point order: source_size, start and target."""
+    plan = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("before").alias("start")).toPandas()
+    plan["key"] = plan["source"].map(lambda s: (s is None, (s or "").encode()))
+    plan = plan.sort_values("key").drop(columns="key").reset_index(drop=True)
+    plan["target"] = targets(plan["source_size"].to_numpy(np.int64), np.resize(np.array(weights, float), len(plan)))
+    return plan
+
+
 def mix_sources(
     docs: DataFrame, weights: Sequence[float] = (5, 2, 1), block_words: int = 64, shards: int = 16, seed: int = 7
 ) -> DataFrame:
@@ -91,18 +106,11 @@ def mix_sources(
     each) and their draws are planned on the driver.
     """
     folder = tables.work_folder(docs, "mixing")
-    rows = docs.select(
-        tables.id_of().alias("id"),
-        F.col("source").cast("string").alias("source"),
-        F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-    )
+    rows = docs.select(tables.id_of().alias("id"), *_sizes())
     order = [F.col("source").isNull(), F.col("source"), F.col("id"), F.col("size")]
     rows = tables.written(with_running_totals(rows, order, "size", folder, "ranges"), folder, "places")
-    plan = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("before").alias("start")).toPandas()
-    plan["key"] = plan["source"].map(lambda s: (s is None, (s or "").encode()))
-    plan = plan.sort_values("key").drop(columns="key").reset_index(drop=True)
+    plan = _plan(rows, weights)
     sizes = plan["source_size"].to_numpy(np.int64)
-    plan["target"] = targets(sizes, np.resize(np.array(weights, float), len(plan)))
     plan["blocks"] = -(-sizes // block_words)
     slots = np.rint(plan["target"].to_numpy() * plan["blocks"].to_numpy() / np.maximum(sizes, 1)).astype(np.int64)
     counts = draw(slots, shards, seed)
@@ -148,15 +156,34 @@ def mix_sources(
     )
 
 
-def repeat_to_mix(docs: DataFrame, mixed: DataFrame) -> DataFrame:
-    """The rows of ``docs``, each as often as the mix takes it.
+def repeat_to_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1)) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text, source), repeated or left out so that each source gives its target of words.
 
-    The mix takes a fraction of a text; the number of copies is that fraction
-    rounded up or down by a hash of doc_id, so sources keep their shares.
+    Targets are those of ``mix_sources``.  A source's texts are laid end to end
+    in a pseudorandom order and read from the start, over again if need be,
+    until the target is reached.  Texts stay whole, but for the one per source
+    in which its target ends: of that, the first words are taken.
     """
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(tables.NO_ID))
-    share = mixed.groupBy(key.alias("_id")).agg((F.sum("taken") / F.greatest(F.sum("size"), F.lit(1))).alias("_share"))
-    chance = F.pmod(F.xxhash64("_id", F.lit("copies")), F.lit(1_000_003)) / 1_000_003
-    copies = share.select("_id", F.floor(F.col("_share") + chance).cast("int").alias("_copies")).where("_copies > 0")
-    rows = docs.join(copies, key == F.col("_id"))
-    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select([docs[c] for c in docs.columns])
+    folder = tables.work_folder(docs, "repeat-to-mix")
+    columns = docs.columns
+    docs = tables.written(docs.withColumn("_row", F.monotonically_increasing_id()), folder, "rows")
+    sizes = docs.select("_row", F.xxhash64("doc_id", F.lit("order")).alias("_order"), *_sizes()).where("size > 0")
+    order = [F.col("source").isNull(), F.col("source"), F.col("_order"), F.col("_row")]
+    rows = tables.written(with_running_totals(sizes, order, "size", folder, "ranges"), folder, "places")
+    plan = _plan(rows, weights)
+    sources = docs.sparkSession.createDataFrame(
+        [(s, int(n), int(start), int(np.rint(t))) for s, n, start, t in plan.itertuples(index=False)],
+        "source string, source_size long, start long, target long",
+    )
+    # One row per source, like the weights themselves.
+    rows = rows.join(F.broadcast(sources), rows["source"].eqNullSafe(sources["source"])).drop("source")
+    passes = F.floor(F.col("target") / F.col("source_size")).cast("int")
+    last = F.col("target") - passes * F.col("source_size") - (F.col("before") - F.col("start"))
+    whole = passes + (last >= F.col("size")).cast("int")
+    part = F.when((last > 0) & (last < F.col("size")), F.array(last)).otherwise(F.array().cast("array<bigint>"))
+    taken = rows.select("_row", F.col("size").alias("_size"), F.explode(F.concat(F.array_repeat("size", whole), part)).alias("_words"))
+    # Cut after each word, so that the white space between words stays.
+    words = F.split(F.col("text").cast("string"), r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    cut = F.array_join(F.slice(words, F.lit(1), F.col("_words").cast("int")), "")
+    text = F.when(F.col("_words") < F.col("_size"), cut).otherwise(F.col("text")).alias("text")
+    return docs.join(taken, "_row").select([text if c == "text" else F.col(c) for c in columns])
