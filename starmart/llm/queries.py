@@ -1,7 +1,7 @@
 """The corpus operators over the tables of a folder, with production parameters.
 
 Each function takes a session and the folder that holds ``documents``,
-``labels`` and ``embeddings`` as Parquet, reads the whole table and returns
+``labels``, ``embeddings`` and ``benchmark`` as Parquet, reads the whole table and returns
 one row per document (per piece, per query and neighbour where stated).
 """
 
@@ -18,6 +18,7 @@ from starmart.llm import (
     mixing,
     neighbours,
     packing,
+    ranked_search,
     sharding,
     substring_dedup,
     suffix_tree,
@@ -84,3 +85,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = _documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
     model = toxicity.fit(toxicity.labelled_sample(docs.where(_fold(3) != 1), labels.where(_fold(3) != 1), "toxic"))
     return toxicity.score(docs, model).withColumn("held_out", _fold(3) == 1)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, to find items that leaked into the corpus."""
+    return ranked_search.search(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), top=50)
