@@ -491,7 +491,7 @@ def surrogate_keys(spark, root, start: int = 1):
 
 def column_defaults(spark, root, loaded_at=LOADED_AT):
     """Supplier rows with the declared load-time default filled in."""
-    suppliers = Marts(spark, root).source("suppliers").select("supplier_id", "company_name")
+    suppliers = Marts(spark, root).source("suppliers")
     return staging.with_defaults(suppliers, {"load_date": staging.timestamp_literal(loaded_at)})
 
 

@@ -36,7 +36,7 @@ from starmart.operators.tables import (
     table_exists,
 )
 from starmart.sources import staging
-from starmart.sources.readers import check_schema, read_source, source_path
+from starmart.sources.readers import check_files, read_source
 from starmart.sources.schemas import SOURCES, STAGED_SOURCES
 
 LOADED_AT = "2026-01-01 00:00:00"
@@ -124,13 +124,12 @@ class MartBuild:
     def load_staging(self) -> DataFrame:
         """Stage the six extracts; returns table_name, rows_read, rows_staged.
 
-        Every source schema is checked from its file footer before anything
+        The schema of every source file is checked from its footer before anything
         is written, so an unreadable type stops the load with no table
         changed.  Over-long text is staged unchanged and reported in the
         ``staging_type_violations`` table.
         """
-        for name in STAGED_SOURCES:
-            check_schema(self.spark.read.parquet(source_path(self.root, name)).schema, SOURCES[name])
+        check_files(self.spark, self.root, STAGED_SOURCES)
         sources = {name: read_source(self.spark, self.root, name) for name in STAGED_SOURCES}
         reads = {}
 

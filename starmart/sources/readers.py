@@ -9,6 +9,7 @@ declared one without loss, stops the read before any data is touched.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,14 +68,51 @@ def source_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+# Stored schemas by application, path and time of change, so that planning a report does not read footers again.
+_stored: dict[tuple[str, str, int], T.StructType] = {}
+FOOTER_THREADS = 16
+
+
+def _stored_schema(spark: SparkSession, path: str) -> T.StructType:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    changed = fs.getFileStatus(hadoop_path).getModificationTime() if fs.exists(hadoop_path) else 0
+    key = (spark.sparkContext.applicationId, path, changed)
+    if key not in _stored:
+        _stored[key] = spark.read.parquet(path).schema
+    return _stored[key]
+
+
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read source ``name`` from folder ``root`` with its declared schema.
 
-    The file's own columns are checked first, from a Parquet footer: Spark
-    would read a column that is missing from the file as NULL.
+    The stored columns are checked first, from a Parquet footer: Spark would
+    read a column that is missing from the file as NULL.
     """
     path = source_path(root, name)
-    return conform(spark.read.parquet(path), SOURCES[name])
+    return conform(spark.read.schema(_stored_schema(spark, path)).parquet(path), SOURCES[name])
+
+
+def check_files(spark: SparkSession, root: str, names) -> None:
+    """Raise :class:`SchemaMismatch` unless every file of every named source has the declared columns.
+
+    Spark checks one file of a table; a later one that lacks a column, or holds
+    another type, would be noticed while rows are written, or not at all.  Each
+    footer is read by a task of its own, a few at a time.
+    """
+
+    def problem(name: str, path: str) -> str | None:
+        try:
+            check_schema(spark.read.parquet(path).schema, SOURCES[name])
+        except SchemaMismatch as error:
+            return f"{path}: {error}"
+        return None
+
+    files = [(n, path) for n in names for path in read_source(spark, root, n).inputFiles()]
+    with ThreadPoolExecutor(max_workers=FOOTER_THREADS) as pool:
+        problems = [p for p in pool.map(lambda file: problem(*file), files) if p]
+    if problems:
+        raise SchemaMismatch("; ".join(problems))
 
 
 def read_sources(spark: SparkSession, root: str, names=None) -> dict[str, DataFrame]:

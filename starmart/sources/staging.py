@@ -107,9 +107,7 @@ STAGE_ORDERS_SQL = _stage_sql(ORDER_HEADERS)
 STAGE_CATEGORIES_SQL = _stage_sql(CATEGORIES)
 STAGE_CUSTOMERS_SQL = _stage_sql(CUSTOMERS)
 
-COLUMN_DEFAULTS_SQL = (
-    "SELECT supplier_id, company_name, TIMESTAMP '2026-01-01 00:00:00' AS load_date FROM suppliers"
-)
+COLUMN_DEFAULTS_SQL = "SELECT *, TIMESTAMP '2026-01-01 00:00:00' AS load_date FROM suppliers"
 
 LOAD_STAGING_SOURCES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, COUNT(*) AS rows_read, COUNT(*) AS rows_staged FROM {name}"

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.tables import replace_table
 from starmart.plans.late_orders import LATE_DAYS, daily_totals, judge_orders, order_values
 from starmart.sources.schemas import ORDER_HEADERS
 from starmart.streaming.common import run, write_batch
@@ -49,11 +50,15 @@ def stream_daily_sales_late_aware(
     return run(writer, available_now)
 
 
-def daily_result(spark: SparkSession, out: str, days: int = LATE_DAYS) -> DataFrame:
+def daily_result(spark: SparkSession, out: str, aside: str, days: int = LATE_DAYS) -> DataFrame:
     """Per order date: orders and line value over all orders landed so far that are not late.
 
+    Late and undated orders are written to the table at ``aside`` (order_id,
+    order_date, newest_before, status), replacing those of an earlier result.
     The same orders give the same result however they were split into files.
     """
     orders = spark.read.parquet(out)
-    kept = judge_orders(orders, days=days).where(F.col("status") == "kept").select("order_id")
+    judged = judge_orders(orders, days=days)
+    replace_table(judged.where(F.col("status") != "kept"), aside)
+    kept = judged.where(F.col("status") == "kept").select("order_id")
     return daily_totals(orders.join(kept, "order_id", "left_semi")).orderBy("order_date")

@@ -186,3 +186,26 @@ def test_a_busy_customer_fits_the_reports(spark):
     orders = spark.sql("SELECT 1L AS order_id, 5L AS customer_id, DATE'2024-01-02' AS order_date")
     fact = fact_customer_sales(lines, orders, spark.sql("SELECT 5L AS customer_id"), keyed=False, wide=True)
     assert fact.first()["total_amount"] == Decimal("3999999960.00")
+
+
+def test_a_later_file_without_a_declared_column_stops_the_load(spark, tmp_path):
+    import fixture_tables
+
+    from starmart.plans.marts import MartBuild
+    from starmart.sources.readers import SchemaMismatch
+
+    root = fixture_tables.write(spark, str(tmp_path / "src"))
+    # A made-up second file of suppliers that lacks nearly all columns.
+    spark.createDataFrame([(9, "Late Co")], "supplier_id bigint, company_name string").write.mode("append").parquet(f"{root}/suppliers.parquet")
+    build = MartBuild(spark, root, str(tmp_path / "warehouse"))
+    with pytest.raises(SchemaMismatch, match=r"suppliers\.city is missing"):
+        build.load_staging()
+    assert not (tmp_path / "warehouse").exists()
+
+
+def test_defaults_fill_only_missing_columns(spark):
+    from starmart.sources.staging import timestamp_literal, with_defaults
+
+    rows = spark.createDataFrame([(1, None), (1, None)], "id int, note string")
+    filled = with_defaults(rows, {"note": F.lit("x"), "load_date": timestamp_literal("2026-01-01 00:00:00")})
+    assert [(r.id, r.note, str(r.load_date)) for r in filled.collect()] == [(1, None, "2026-01-01 00:00:00")] * 2

@@ -113,10 +113,17 @@ def test_late_orders_do_not_depend_on_how_files_land(spark, tmp_path):
     from starmart.streaming import late_orders
 
     headers, lines = (read_source(spark, data_root("sf0.001"), n) for n in ("order_headers", "order_details"))
+    # An order entered 40 days late and one without a date, made up for the test, are set aside.
+    last = headers.agg(F.max("order_id"), F.max("order_date")).first()
+    odd = [(last[0] + 1, last[1] - dt.timedelta(days=40)), (last[0] + 2, None)]
+    headers = headers.unionByName(spark.createDataFrame(odd, "order_id bigint, order_date date"), allowMissingColumns=True)
     expected = late_aware_daily_sales(headers, lines).collect()
     for files in (1, 6):
         landing, out = str(tmp_path / f"landing{files}"), str(tmp_path / f"out{files}")
         headers.repartition(files).write.parquet(landing)
         stream = late_orders.header_stream(spark, landing, max_files=1)
         late_orders.stream_daily_sales_late_aware(spark, stream, lines, out, f"{out}-checkpoint").awaitTermination()
-        assert late_orders.daily_result(spark, out).collect() == expected
+        assert late_orders.daily_result(spark, out, f"{out}-aside").collect() == expected
+        aside = {r.order_id: r.status for r in spark.read.parquet(f"{out}-aside").collect()}
+        assert (aside[odd[0][0]], aside[odd[1][0]]) == ("late", "undated")
+        assert len(aside) + sum(r.orders for r in expected) == headers.count()
