@@ -558,6 +558,25 @@ def build_all_marts(spark, root, warehouse=None, loaded_at=LOADED_AT):
     )
 
 
+def kept_marts(spark, root, warehouse, loaded_at):
+    """Stage the sources and write the dimensions, with no order loaded yet; the calendar grows with the orders."""
+    from starmart.plans import marts, upkeep
+
+    build = marts.MartBuild(spark, root, warehouse, loaded_at)
+    build.load_staging()
+    build.write_dimensions([name for name in marts.DIMENSION_TABLES if name != "dim_date"])
+    return upkeep.KeptMarts(build)
+
+
+def incremental_mart_load(spark, root, warehouse=None, loaded_at=LOADED_AT):
+    """Load the order extracts batch by batch into the four facts; their totals after each batch."""
+    from starmart.plans.upkeep import load_extracts
+
+    kept = kept_marts(spark, root, _warehouse(spark, "incremental_mart_load", warehouse), loaded_at)
+    orders, lines = kept.build.staged("order_headers"), kept.build.staged("order_details")
+    return load_extracts(kept, orders, lines, read_source(spark, root, "order_extracts"))
+
+
 def publish_reports(spark, root, warehouse=None, loaded_at=LOADED_AT, as_of=AS_OF):
     """Build all marts, then write every mart report as its own table."""
     from starmart.plans import marts

@@ -139,12 +139,14 @@ def fact_product_sales(
     products: DataFrame,
     calendar: DataFrame | None = None,
     keyed: bool = True,
+    with_order: bool = False,
 ) -> DataFrame:
     """One row per line of a known order with a known date and a product in ``products``.
 
     Pass ``dim_product`` for the active-product fact and the staged products
     for the variant that keeps discontinued products.  ``total_sales`` is
-    price times quantity in cents, discount ignored.
+    price times quantity in cents, discount ignored.  ``with_order`` adds
+    the order id as a last column, for tables whose orders may be corrected.
     """
     headers = _dated(orders.select("order_id", "order_date"), calendar).select(
         "order_id", "date_id"
@@ -160,6 +162,7 @@ def fact_product_sales(
             "product_id",
             F.col("quantity").alias("quantity_sold"),
             to_money(_gross()).alias("total_sales"),
+            *(["order_id"] if with_order else []),
         )
     )
     return _keyed(fact, "fact_sales_id", keyed)
@@ -261,6 +264,7 @@ def fact_sales(
     tax_rate: Decimal = TAX_RATE,
     rate_discount: bool = False,
     keyed: bool = True,
+    with_order: bool = False,
 ) -> DataFrame:
     """One row per line of a known order, a known customer and an active product.
 
@@ -273,6 +277,8 @@ def fact_sales(
 
     Suppliers are matched to products before any line is joined.  Without
     ``suppliers`` the supplier key is NULL, for reports that do not use it.
+    ``with_order`` adds the order id as a last column, for tables whose orders
+    may be corrected.
     """
     headers = _sales_headers(orders, customers, employees, shippers, calendar)
     products = _with_known_supplier(dim_product, suppliers).select(
@@ -306,6 +312,7 @@ def fact_sales(
         F.col("quantity").alias("quantity_sold"),
         "unit_price",
         *measures,
+        *(["order_id"] if with_order else []),
     )
     return _keyed(fact, "sales_id", keyed)
 

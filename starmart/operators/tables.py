@@ -40,6 +40,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of what lies in the folder at ``path``, empty when there is no such folder."""
+    fs, hadoop_path = _filesystem(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)] if fs.exists(hadoop_path) else []
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None when no table has been written there."""
     if not table_exists(spark, path):

@@ -177,6 +177,14 @@ class MartBuild:
 
         in_parallel(*[lambda n=n: checked(n) for n in names])
 
+    def extend_calendar(self, orders: DataFrame) -> None:
+        """Add the days of ``orders`` that the calendar lacks; existing days stay as they are."""
+        calendar = read_table(self.spark, self.path("dim_date"))
+        if calendar is None:
+            self.write("dim_date", dims.dim_date(orders))
+        else:
+            dims.extend_dim_date(calendar, orders).write.mode("append").parquet(self.path("dim_date"))
+
     def write_stock_report(self) -> None:
         """Stock values that do not fit the product dimension's smallint."""
         report = rules.type_violations({"products": self.staged("products")}).where(
@@ -229,7 +237,7 @@ class MartBuild:
         )
         self.write("fact_customer_sales", fact)
 
-    def sales_rows(self, lines: DataFrame, orders: DataFrame) -> DataFrame:
+    def sales_rows(self, lines: DataFrame, orders: DataFrame, with_order: bool = False) -> DataFrame:
         """Unkeyed sales fact rows of ``lines`` against the written dimensions."""
         return facts.fact_sales(
             lines,
@@ -242,6 +250,7 @@ class MartBuild:
             self.table("dim_supplier"),
             self.table("dim_date"),
             keyed=False,
+            with_order=with_order,
         )
 
     def sales_key_violations(self, fact: DataFrame) -> DataFrame:
@@ -307,12 +316,7 @@ class MartBuild:
         target = f"{fact_path}/load_batch={batch_id}"
         if table_exists(self.spark, target):
             return False
-        calendar = read_table(self.spark, self.path("dim_date"))
-        if calendar is None:
-            self.write("dim_date", dims.dim_date(orders))
-        else:
-            new_days = dims.extend_dim_date(calendar, orders)
-            new_days.write.mode("append").parquet(self.path("dim_date"))
+        self.extend_calendar(orders)
         log = read_table(self.spark, f"{fact_path}/_keys")
         last_key = 0 if log is None else log.agg(F.max("last_key")).first()[0]
         rows = with_row_keys(self.sales_rows(lines, orders), "sales_id", start=last_key + 1)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.sources.schemas import SOURCES, TableSpec
+from starmart.sources.schemas import ORDER_EXTRACTS, SOURCES, TableSpec
 
 
 class SchemaMismatch(ValueError):
@@ -89,8 +89,8 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     The stored columns are checked first, from a Parquet footer: Spark would
     read a column that is missing from the file as NULL.
     """
-    path = source_path(root, name)
-    return conform(spark.read.schema(_stored_schema(spark, path)).parquet(path), SOURCES[name])
+    path, spec = source_path(root, name), ORDER_EXTRACTS if name == ORDER_EXTRACTS.name else SOURCES[name]
+    return conform(spark.read.schema(_stored_schema(spark, path)).parquet(path), spec)
 
 
 def check_files(spark: SparkSession, root: str, names) -> None:

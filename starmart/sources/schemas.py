@@ -171,6 +171,11 @@ SHIPPERS = TableSpec(
     key=("shipper_id",),
 )
 
+# Which order headers each extract from the order system delivered; deliveries may overlap.
+ORDER_EXTRACTS = TableSpec(
+    "order_extracts", (("order_id", LONG), ("batch_id", LONG), ("entered_on", DATE))
+)
+
 SOURCES: dict[str, TableSpec] = {
     spec.name: spec
     for spec in (
