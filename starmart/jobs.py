@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators import dimensions as dims
 from starmart.operators import facts
 from starmart.plans import customer_reports as cr
+from starmart.plans import order_flow
 from starmart.plans import product_reports as pr
 from starmart.plans import sales_reports as sr
 from starmart.plans import supplier_reports as spr
@@ -622,6 +623,51 @@ def sales_cube(spark, root):
     return tr.sales_cube(m.sales(), m.categories, m.customers)
 
 
+def line_price_changes(spark, root):
+    """Per order line, the price last charged for its product in an earlier order."""
+    m = Marts(spark, root)
+    return order_flow.line_price_changes(m.source("order_details"), m.source("order_headers"))
+
+
+def allocate_stock(spark, root):
+    """The stock each unshipped order can get now, by required date."""
+    m = Marts(spark, root)
+    return order_flow.allocate_stock(m.source("order_details"), m.source("order_headers"), m.source("products"))
+
+
+def open_orders_daily(spark, root):
+    """Per day and shipper, orders not yet shipped and how many are overdue."""
+    m = Marts(spark, root)
+    return order_flow.open_orders_daily(m.source("order_headers"), m.shippers)
+
+
+def mart_differences(spark, root):
+    """Per month and mart, why its amount differs from the value of all lines."""
+    from pyspark.sql import functions as F
+
+    from starmart.plans.mart_differences import mart_differences as report
+
+    m = Marts(spark, root)
+    day = F.to_date(F.col("date_id").cast("string"), "yyyyMMdd").alias("day")
+    facts_by_mart = {
+        "supplier": m.supplier_purchases.select(F.col("purchase_date").alias("day"), F.col("total_purchase_amount").alias("amount")),
+        "product": m.product_sales.select(day, F.col("total_sales").alias("amount")),
+        "customer": m.customer_sales.select(day, F.col("total_amount").alias("amount")),
+        "sales": m.sales().select(day, F.col("total_amount").alias("amount")),
+    }
+    return report(m.lines, m.orders, m.products, m.customers, facts_by_mart)
+
+
+def active_buyers_by_period(spark, root, out=None):
+    """Write a summary of the buyers of each day, and read from it how many bought in the last 7, 30 and 90 days."""
+    from starmart.operators.tables import replace_table
+    from starmart.plans import customer_activity
+
+    path = f"{_warehouse(spark, 'active_buyers_by_period', out)}/daily_buyers"
+    replace_table(customer_activity.daily_buyers(Marts(spark, root).customer_sales), path)
+    return customer_activity.buyers_by_period(spark.read.parquet(path))
+
+
 def customer_360(spark, root):
     """One row per customer: orders, first and last order, both marts' spend, segment."""
     from starmart.plans.combined import customer_360 as report

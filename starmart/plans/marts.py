@@ -37,7 +37,7 @@ from starmart.operators.tables import (
 )
 from starmart.sources import staging
 from starmart.sources.readers import check_files, read_source
-from starmart.sources.schemas import SOURCES, STAGED_SOURCES
+from starmart.sources.schemas import SOURCES, STAGED_SOURCES, TEXT_CUSTOMER_KEYS
 
 LOADED_AT = "2026-01-01 00:00:00"
 
@@ -93,13 +93,17 @@ def in_parallel(*steps):
 
 
 class MartBuild:
-    """Builds the marts of one source folder into one warehouse folder."""
+    """Builds the marts of one source folder into one warehouse folder.
 
-    def __init__(self, spark: SparkSession, root: str, warehouse: str, loaded_at=LOADED_AT):
+    ``specs`` replaces the declared tables of some sources, by name.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, warehouse: str, loaded_at=LOADED_AT, specs=None):
         self.spark = spark
         self.root = root
         self.warehouse = warehouse.rstrip("/")
         self.loaded_at = loaded_at
+        self.specs = SOURCES | (specs or {})
         self.counts: dict[str, int] = {}
 
     # tables
@@ -121,30 +125,31 @@ class MartBuild:
         return self.counts[name]
 
     # staging
-    def load_staging(self) -> DataFrame:
-        """Stage the six extracts; returns table_name, rows_read, rows_staged.
+    def load_staging(self, names=tuple(STAGED_SOURCES)) -> DataFrame:
+        """Stage the six extracts, or only ``names``; returns table_name, rows_read, rows_staged.
 
         The schema of every source file is checked from its footer before anything
         is written, so an unreadable type stops the load with no table
         changed.  Over-long text is staged unchanged and reported in the
         ``staging_type_violations`` table.
         """
-        check_files(self.spark, self.root, STAGED_SOURCES)
-        sources = {name: read_source(self.spark, self.root, name) for name in STAGED_SOURCES}
+        tables = {name: STAGED_SOURCES[name] for name in names}
+        check_files(self.spark, self.root, {name: self.specs[name] for name in names})
+        sources = {name: read_source(self.spark, self.root, name, self.specs[name]) for name in names}
         reads = {}
 
         def stage_one(name, table):
             reads[name] = Observation(f"read_{name}")
             observed = sources[name].observe(reads[name], F.count(F.lit(1)).alias("rows"))
-            self.write(table, staging.stage(observed, SOURCES[name], self.loaded_at))
+            self.write(table, staging.stage(observed, self.specs[name], self.loaded_at))
 
-        in_parallel(*[lambda n=n, t=t: stage_one(n, t) for n, t in STAGED_SOURCES.items()])
+        in_parallel(*[lambda n=n, t=t: stage_one(n, t) for n, t in tables.items()])
         counts = [
-            (name, reads[name].get["rows"], self.row_count(table)) for name, table in STAGED_SOURCES.items()
+            (name, reads[name].get["rows"], self.row_count(table)) for name, table in tables.items()
         ]
         self.write(
             "staging_type_violations",
-            rules.type_violations({n: self.staged(n) for n in STAGED_SOURCES}).coalesce(1),
+            rules.type_violations({n: self.staged(n) for n in names}).coalesce(1),
         )
         return self.spark.createDataFrame(
             counts, "table_name string, rows_read bigint, rows_staged bigint"
@@ -384,10 +389,17 @@ def build_product_mart(spark, root, warehouse, loaded_at=LOADED_AT) -> DataFrame
     return build.table("fact_product_sales")
 
 
-def build_customer_mart(spark, root, warehouse, loaded_at=LOADED_AT) -> DataFrame:
-    """Stage, write the customer and calendar dimensions, then the customer fact."""
-    build = MartBuild(spark, root, warehouse, loaded_at)
-    build.load_staging()
+def build_customer_mart(spark, root, warehouse, loaded_at=LOADED_AT, text_keys=False) -> DataFrame:
+    """Stage, write the customer and calendar dimensions, then the customer fact.
+
+    With ``text_keys`` the customers' keys are text in all tables, and only the
+    three sources that the mart needs are staged.
+    """
+    build = MartBuild(spark, root, warehouse, loaded_at, TEXT_CUSTOMER_KEYS if text_keys else None)
+    if text_keys:
+        build.load_staging(("customers", "order_headers", "order_details"))
+    else:
+        build.load_staging()
     build.write_dimensions(["dim_customer", "dim_date"])
     build.write_customer_fact()
     return build.table("fact_customer_sales")

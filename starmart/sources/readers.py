@@ -83,18 +83,18 @@ def _stored_schema(spark: SparkSession, path: str) -> T.StructType:
     return _stored[key]
 
 
-def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read source ``name`` from folder ``root`` with its declared schema.
+def read_source(spark: SparkSession, root: str, name: str, spec: TableSpec | None = None) -> DataFrame:
+    """Read source ``name`` from folder ``root`` with its declared schema, or that of ``spec``.
 
     The stored columns are checked first, from a Parquet footer: Spark would
     read a column that is missing from the file as NULL.
     """
-    path, spec = source_path(root, name), ORDER_EXTRACTS if name == ORDER_EXTRACTS.name else SOURCES[name]
+    path, spec = source_path(root, name), spec or (ORDER_EXTRACTS if name == ORDER_EXTRACTS.name else SOURCES[name])
     return conform(spark.read.schema(_stored_schema(spark, path)).parquet(path), spec)
 
 
-def check_files(spark: SparkSession, root: str, names) -> None:
-    """Raise :class:`SchemaMismatch` unless every file of every named source has the declared columns.
+def check_files(spark: SparkSession, root: str, specs: dict[str, TableSpec]) -> None:
+    """Raise :class:`SchemaMismatch` unless every file of every source in ``specs`` has the declared columns.
 
     Spark checks one file of a table; a later one that lacks a column, or holds
     another type, would be noticed while rows are written, or not at all.  Each
@@ -103,12 +103,12 @@ def check_files(spark: SparkSession, root: str, names) -> None:
 
     def problem(name: str, path: str) -> str | None:
         try:
-            check_schema(spark.read.parquet(path).schema, SOURCES[name])
+            check_schema(spark.read.parquet(path).schema, specs[name])
         except SchemaMismatch as error:
             return f"{path}: {error}"
         return None
 
-    files = [(n, path) for n in names for path in read_source(spark, root, n).inputFiles()]
+    files = [(n, path) for n, spec in specs.items() for path in read_source(spark, root, n, spec).inputFiles()]
     with ThreadPoolExecutor(max_workers=FOOTER_THREADS) as pool:
         problems = [p for p in pool.map(lambda file: problem(*file), files) if p]
     if problems:

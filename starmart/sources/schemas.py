@@ -8,7 +8,7 @@ limits; staging uses the column order.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -33,6 +33,10 @@ class TableSpec:
     def type_of(self, column: str) -> T.DataType:
         return dict(self.columns)[column]
 
+    def with_type(self, column: str, declared: T.DataType) -> TableSpec:
+        """The same table with another type for one column."""
+        return replace(self, columns=tuple((n, declared if n == column else t) for n, t in self.columns))
+
 
 LONG = T.LongType()
 INT = T.IntegerType()
@@ -171,6 +175,9 @@ SHIPPERS = TableSpec(
     key=("shipper_id",),
 )
 
+# The sources of an order system whose customers have text keys, such as ALFKI; they compare exactly.
+TEXT_CUSTOMER_KEYS = {spec.name: spec.with_type("customer_id", STR) for spec in (CUSTOMERS, ORDER_HEADERS)}
+
 # Which order headers each extract from the order system delivered; deliveries may overlap.
 ORDER_EXTRACTS = TableSpec(
     "order_extracts", (("order_id", LONG), ("batch_id", LONG), ("entered_on", DATE))
