@@ -9,8 +9,9 @@ link:
   the first few n-grams of that order.  Only those are joined on.
 * Length and position: at a shared n-gram, the positions before it cannot be
   shared, which bounds the intersection from above and the union from below.
-* Suffix: the parity of 64 buckets of each set bounds from below how many
-  n-grams the two sets do not share.
+* Suffix: each set's n-grams fall in buckets, about as many as it has n-grams,
+  and the buckets with an odd number differ between two sets at most where
+  the sets do.
 
 A pair that passes is verified once, on the whole texts.  Groups of near
 copies would still give every pair, so verification runs in two steps: first
@@ -33,11 +34,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm import tables
-from starmart.llm.components import components
+from starmart.operators.components import components
 
 CELLS = 1 << 18
 # Members of one n-gram's list that are compared in one task.
 BLOCK = 4096
+# Buckets of the suffix filter, at most.
+WIDEST = 4096
+# Rows whose lists are searched together.
+CHUNK = 100_000
 
 
 def shingles(text: bytes, length: int) -> np.ndarray:
@@ -50,6 +55,17 @@ def _set_hash(grams: np.ndarray) -> bytes:
     return tables.xxhash.xxh3_128_digest(grams.tobytes())
 
 
+def _parity(grams: np.ndarray) -> bytes:
+    """One bit per bucket: whether an odd number of ``grams`` fall in it.
+
+    The number of buckets is a power of two, so sets of different size are
+    compared by folding the longer bits.
+    """
+    width = min(WIDEST, max(64, 1 << (len(grams) - 1).bit_length())) if len(grams) else 64
+    odd = np.bincount((grams & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
 def _cells(grams: np.ndarray) -> np.ndarray:
     return (grams >> np.uint64(46)).astype(np.int64)
 
@@ -87,50 +103,30 @@ def _profile(docs: DataFrame, length: int, percent: int, ranks: np.ndarray) -> D
                 n = len(grams)
                 first = n - -(-percent * n // 100) + 1 if n else 0
                 rarest = grams[np.argsort(order[_cells(grams)], kind="stable")[:first]]
-                odd = np.flatnonzero(np.bincount((grams & np.uint64(63)).astype(np.int64), minlength=64) & 1)
-                bits = np.bitwise_or.reduce(np.uint64(1) << odd.astype(np.uint64)) if len(odd) else np.uint64(0)
                 sizes.append(n)
                 sets.append(_set_hash(grams))
-                parity.append(bits)
+                parity.append(_parity(grams))
                 firsts.append(rarest.view(np.int64))
             yield pa.record_batch(
                 {
                     "id": batch["id"],
                     "n": pa.array(sizes, pa.int64()),
                     "set": pa.array(sets, pa.binary()),
-                    "parity": pa.array(np.array(parity, np.uint64).view(np.int64)),
+                    "parity": pa.array(parity, pa.binary()),
                     "grams": pa.array(firsts, pa.list_(pa.int64())),
                 }
             )
 
-    return docs.mapInArrow(profile, "id long, n long, set binary, parity long, grams array<long>")
+    return docs.mapInArrow(profile, "id long, n long, set binary, parity binary, grams array<long>")
 
 
-def _shared_grams(lists: DataFrame) -> DataFrame:
-    """Drop the n-grams that only one text has, and cut long lists into blocks.
-
-    A list of more than ``BLOCK`` members becomes blocks that meet in pairs,
-    so no task holds a whole list however many texts share an n-gram.
-    """
-    counts = lists.groupBy("gram").agg(F.count("*").alias("members")).where("members > 1")
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    mine = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    return (
-        lists.join(counts, "gram")
-        .withColumn("blocks", blocks)
-        .withColumn("own", mine)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            "gram",
-            F.least("own", "other").alias("low"),
-            F.greatest("own", "other").alias("high"),
-            "own",
-            "id",
-            "n",
-            "at",
-            "parity",
-        )
-    )
+def _shared_grams(heads: DataFrame, folder: str) -> DataFrame:
+    """The lists of the n-grams that several ``heads`` (id, n, parity, grams) have: gram, id, at, n, parity and size."""
+    lists = heads.select("id", F.posexplode("grams").alias("at", "gram"))
+    # Counted first, by n-gram alone: most have one member, and nothing else of theirs is moved.
+    counts = lists.groupBy("gram").agg(F.count("*").alias("size")).where("size > 1")
+    shared = tables.written(lists.join(counts, "gram"), folder, "shared")
+    return shared.join(heads.select("id", "n", "parity"), "id")
 
 
 def _only(docs: DataFrame, members: DataFrame, key: str) -> DataFrame:
@@ -154,83 +150,156 @@ def _one_text_each(docs: DataFrame, members: DataFrame, length: int) -> DataFram
     return _only(texts, members, "set").dropDuplicates(["set"]).join(members, "set").select(F.col("class").alias("id"), "text")
 
 
-def _may_link(x: dict[str, np.ndarray], i: int, others: slice | np.ndarray, percent: int) -> np.ndarray:
-    """Which ``others`` pass the length, position and suffix filters against row ``i``."""
-    n, at, bits = x["n"], x["at"], x["parity"]
-    both = np.minimum(n[i] - at[i], n[others] - at[others])
-    either = np.maximum(n[i] + at[others], n[others] + at[i])
-    # Unsigned, as the bits of a negative number would be counted in its absolute value.
-    apart = np.bitwise_count((bits[i] ^ bits[others]).view(np.uint64)).astype(np.int64)
-    total = n[i] + n[others]
-    # |A and B| = (|A| + |B| - apart) / 2 at most, |A or B| = (|A| + |B| + apart) / 2 at least.
-    return (100 * both >= percent * either) & (100 * (total - apart) >= percent * (total + apart))
-
-
-def _candidates(lists: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs (a, b) to verify.
-
-    Without a ``component`` column, each member of a list is paired with the
-    first centre it may link to.  With one, every pair that may link and lies
-    in two components is returned.
+class _Lists:
+    """Rows of several lists, to be compared in pairs."""
+
+    def __init__(self, x: dict[str, np.ndarray], percent: int):
+        self.n, self.at, self.percent = x["n"], x["at"], percent
+        self.width = np.array([len(bits) for bits in x["parity"]], np.int64)
+        self.row, self.bits = np.empty(len(self.width), np.int64), {}
+        for width in np.unique(self.width):
+            own = np.flatnonzero(self.width == width)
+            self.row[own] = np.arange(len(own))
+            self.bits[width] = np.frombuffer(b"".join(x["parity"][own]), np.uint64).reshape(len(own), width // 8)
+
+    def may_link(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Which pairs of rows pass the length, position and suffix filters."""
+        both = np.minimum(self.n[a] - self.at[a], self.n[b] - self.at[b])
+        either = np.maximum(self.n[a] + self.at[b], self.n[b] + self.at[a])
+        near = 100 * both >= self.percent * either
+        left = np.flatnonzero(near)
+        a, b = a[left], b[left]
+        total, apart = self.n[a] + self.n[b], self._apart(a, b)
+        # |A and B| = (|A| + |B| - apart) / 2 at most, |A or B| = (|A| + |B| + apart) / 2 at least.
+        near[left] = 100 * (total - apart) >= self.percent * (total + apart)
+        return near
+
+    def _apart(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The least number of n-grams that the sets of each pair do not share."""
+        swap = self.width[a] < self.width[b]
+        a, b = np.where(swap, b, a), np.where(swap, a, b)
+        apart, pairs = np.zeros(len(a), np.int64), self.width[a] * 2 * WIDEST + self.width[b]
+        for pair in np.unique(pairs):
+            own = np.flatnonzero(pairs == pair)
+            wide, narrow = self.bits[self.width[a[own[0]]]], self.bits[self.width[b[own[0]]]]
+            folded = np.bitwise_xor.reduce(wide[self.row[a[own]]].reshape(len(own), -1, narrow.shape[1]), axis=1)
+            apart[own] = np.bitwise_count(folded ^ narrow[self.row[b[own]]]).sum(axis=1)
+        return apart
+
+
+def _with_centres(lists: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that may link, and the n-gram they met in: each member of a list with the first centre it may link to.
+
+    A member that no centre may link to is a centre itself.  Long lists are cut
+    into blocks, differently for each n-gram, so groups of near copies still
+    hang together.
     """
-    connected = "component" in lists.columns
 
-    def in_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for x in _whole_groups(batches, ["gram", "low", "high"]):
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for x in _whole_groups(batches, ["gram", "block"], CHUNK):
+            rows = _Lists(x, percent)
+            alive = np.lexsort((x["id"], x["at"], x["group"]))
             first, second = [], []
-            cross = x["low"][0] != x["high"][0]
-            if connected:
-                for i in range(len(x["id"]) - 1):
-                    rest = np.arange(i + 1, len(x["id"]))
-                    rest = rest[x["component"][rest] != x["component"][i]]
-                    if cross:
-                        rest = rest[x["own"][rest] != x["own"][i]]
-                    rest = rest[_may_link(x, i, rest, percent)]
-                    first.append(np.full(len(rest), x["id"][i]))
-                    second.append(x["id"][rest])
-            else:
-                everyone = order = np.lexsort((x["id"], x["at"]))
-                while len(order):
-                    i, rest = order[0], order[1:]
-                    near = _may_link(x, i, rest, percent)
-                    found, order = rest[near], rest[~near]
-                    if not len(found):  # its partners, if any, went to earlier centres: name one
-                        found = everyone[_may_link(x, i, everyone, percent) & (everyone != i)][:1]
-                    first.append(np.full(len(found), x["id"][i]))
-                    second.append(x["id"][found])
-            a, b = np.concatenate(first or [np.empty(0, np.int64)]), np.concatenate(second or [np.empty(0, np.int64)])
+            while len(alive):
+                group = x["group"][alive]
+                leads = np.append(True, group[1:] != group[:-1])
+                centre, others = alive[leads][np.cumsum(leads) - 1][~leads], alive[~leads]
+                near = rows.may_link(centre, others)
+                first.append(centre[near])
+                second.append(others[near])
+                alive = others[~near]
+            a, b = np.concatenate(first), np.concatenate(second)
+            gram, a, b = x["gram"][a], x["id"][a], x["id"][b]
+            yield pa.record_batch({"a": np.minimum(a, b), "b": np.maximum(a, b), "gram": gram})
+
+    blocks = F.ceil(F.col("size") / BLOCK)
+    lists = lists.withColumn("block", F.pmod(F.xxhash64("id", "gram"), blocks))
+    keys = ["gram", "block"]
+    return lists.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(search, "a long, b long, gram long")
+
+
+def _between_components(lists: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (a, b) of ``lists`` that may link and lie in two components.
+
+    Most lists that still have two components are a large group and a few other
+    members.  Only the others are copied to every block of the group, so the
+    rows grow with the lists and not with the square of the group.
+    """
+    sizes = lists.groupBy("gram", "component").agg(F.count("*").alias("members"))
+    sizes = sizes.groupBy("gram").agg(
+        F.max_by("component", F.struct("members", "component")).alias("main"),
+        F.max("members").alias("inside"),
+        (F.sum("members") - F.max("members")).alias("outside"),
+    )
+    rows = lists.join(sizes.where("outside > 0"), "gram")
+    of = lambda number: F.ceil(F.col(number) / BLOCK).cast("int")
+    mine = lambda number: F.pmod(F.xxhash64("id"), of(number)).cast("int")
+    every = lambda number: F.sequence(F.lit(0), of(number) - 1)
+    place = lambda low, high, side: F.struct(low.alias("low"), high.alias("high"), side.alias("side"))
+    own = mine("outside")
+    # Blocks of the others meet each other as (-1 - low, high), and those of the main group as (block, own).
+    among = F.transform(
+        every("outside"), lambda o: place(-1 - F.least(own, o), F.greatest(own, o), F.when(own == o, 2).when(own < o, 0).otherwise(1))
+    )
+    with_main = F.transform(every("inside"), lambda b: place(b, own, F.lit(0)))
+    main = F.transform(every("outside"), lambda o: place(mine("inside"), o, F.lit(1)))
+    places = F.when(F.col("component") == F.col("main"), main).otherwise(F.concat(among, with_main))
+    rows = rows.select("gram", "id", "n", "at", "parity", "component", F.inline(places))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for x in _whole_groups(batches, ["gram", "low", "high"], 1):
+            rows, side = _Lists(x, percent), x["side"]
+            right = np.flatnonzero(side > 0)
+            first, second = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            for i in np.flatnonzero(side != 1):
+                others = right[x["component"][right] != x["component"][i]]
+                if side[i] == 2:
+                    others = others[others > i]
+                others = others[rows.may_link(np.full(len(others), i), others)]
+                first.append(np.full(len(others), i))
+                second.append(others)
+            a, b = x["id"][np.concatenate(first)], x["id"][np.concatenate(second)]
             yield pa.record_batch({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
     keys = ["gram", "low", "high"]
-    return lists.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(in_lists, "a long, b long").distinct()
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(search, "a long, b long").distinct()
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[dict[str, np.ndarray]]:
-    """Columns of each group of rows with equal ``keys``, from sorted batches; single rows are left out."""
-    held: pd.DataFrame | None = None
+def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], least: int) -> Iterator[dict[str, np.ndarray]]:
+    """Columns of at least ``least`` rows at a time (the last may be fewer), from sorted batches.
 
-    def split(rows: pd.DataFrame) -> Iterator[dict[str, np.ndarray]]:
+    Rows with equal ``keys`` stay together and have the same ``group`` number;
+    single rows are left out.
+    """
+    held: list[pd.DataFrame] = []
+
+    def grouped(rows: pd.DataFrame) -> Iterator[dict[str, np.ndarray]]:
         columns = {c: rows[c].to_numpy() for c in rows.columns}
         new = np.zeros(len(rows), bool)
         for k in keys:
             new[1:] |= columns[k][1:] != columns[k][:-1]
-        edges = np.concatenate([[0], np.flatnonzero(new), [len(rows)]])
-        for start, end in zip(edges, edges[1:], strict=False):
-            if end - start > 1:
-                yield {c: v[start:end] for c, v in columns.items()}
+        group = np.cumsum(new)
+        several = np.bincount(group)[group] > 1
+        columns, group = {c: v[several] for c, v in columns.items()}, group[several]
+        edges = np.flatnonzero(np.diff(group)) + 1
+        start = 0
+        for end in [*edges.tolist(), len(group)]:
+            if end - start >= least or (end == len(group) and end > start):
+                yield {c: v[start:end] for c, v in columns.items()} | {"group": group[start:end]}
+                start = end
 
     for batch in batches:
-        rows = batch.to_pandas()
-        if held is not None:
-            rows = pd.concat([held, rows], ignore_index=True)
-        if rows.empty:
+        held.append(batch.to_pandas())
+        if sum(map(len, held)) < least or held[-1].empty:
             continue
+        rows = pd.concat(held, ignore_index=True)
         last = (rows[keys] == rows[keys].iloc[-1]).all(axis=1).to_numpy()
-        cut = len(rows) - int(np.argmin(last[::-1])) if not last.all() else 0
-        yield from split(rows.iloc[:cut]) if cut else ()
-        held = rows.iloc[cut:]
-    if held is not None and len(held):
-        yield from split(held)
+        cut = 0 if last.all() else len(rows) - int(np.argmin(last[::-1]))
+        if cut:
+            yield from grouped(rows.iloc[:cut])
+        held = [rows.iloc[cut:]]
+    if held:
+        yield from grouped(pd.concat(held, ignore_index=True))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
@@ -253,6 +322,13 @@ def _verified(pairs: DataFrame, texts: DataFrame, length: int, percent: int) ->
     return pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
 
 
+def _texts_of(pairs: DataFrame, classes: DataFrame, docs: DataFrame, length: int, folder: str, name: str) -> DataFrame:
+    """A text (id, text) for each class in ``pairs``."""
+    members = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    wanted = tables.written(classes.join(members, "class", "left_semi"), folder, f"{name}-members")
+    return tables.written(_one_text_each(docs, wanted, length), folder, f"{name}-texts")
+
+
 def link(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """Group ``docs`` (doc_id, text) by similarity of at least ``percent`` over runs of ``length`` words.
 
@@ -268,20 +344,22 @@ def link(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     classes = profiles.where("n > 0").groupBy("set").agg(F.min("id").alias("id"))
     classes = tables.written(classes.withColumn("class", F.monotonically_increasing_id()), folder, "classes")
     heads = profiles.where("n > 0").drop("id").dropDuplicates(["set"]).join(classes.select("set", F.col("class").alias("id")), "set")
-    lists = _shared_grams(heads.select("id", "n", "parity", F.posexplode("grams").alias("at", "gram")))
-    lists = tables.written(lists, folder, "lists")
-    pairs = tables.written(_candidates(lists, percent), folder, "pairs")
-    members = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    wanted = tables.written(classes.join(members.withColumnRenamed("id", "class"), "class", "left_semi"), folder, "members")
-    texts = tables.written(_one_text_each(docs, wanted, length), folder, "texts")
-    links = tables.written(_verified(pairs, texts, length, percent), folder, "links")
-    joined = components(links, folder, "first")
-    # Every class with a candidate in some list is in a pair; those are tried across components.
-    alive = lists.join(members, "id").join(joined.withColumnRenamed("node", "id"), "id", "left")
-    alive = alive.withColumn("component", F.coalesce("component", "id"))
-    more = _candidates(alive, percent).join(pairs, ["a", "b"], "left_anti")
-    links = links.union(tables.written(_verified(more, texts, length, percent), folder, "more-links"))
-    joined = components(links, folder, "second")
+    heads = tables.written(heads.select("id", "n", "parity", "grams"), folder, "heads")
+    lists = tables.written(_shared_grams(heads, folder), folder, "lists")
+    met = tables.written(_with_centres(lists, percent), folder, "met")
+    pairs = met.select("a", "b").distinct()
+    links = tables.written(_verified(pairs, _texts_of(pairs, classes, docs, length, folder, "first"), length, percent), folder, "links")
+    joined = components(links)
+    # Where no member met a centre, or all members of a block were centres, every pair has been tried.
+    open_lists = lists.join(met.select("gram").distinct(), "gram", "left_semi").union(
+        lists.where(F.col("size") > BLOCK).join(met.select("gram").distinct(), "gram", "left_anti")
+    )
+    open_lists = open_lists.join(joined.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    open_lists = tables.written(open_lists, folder, "open-lists")
+    more = tables.written(_between_components(open_lists, percent).join(pairs, ["a", "b"], "left_anti"), folder, "more")
+    if not more.isEmpty():
+        found = _verified(more, _texts_of(more, classes, docs, length, folder, "second"), length, percent)
+        joined = components(links.union(tables.written(found, folder, "more-links")))
     named = classes.join(joined, F.col("class") == F.col("node"), "left").select(
         "set", "id", F.coalesce("component", "class").alias("group")
     )

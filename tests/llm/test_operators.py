@@ -250,3 +250,33 @@ def test_every_candidate_of_a_word_and_short_assigned_values_are_found(spark):
     found = secrets.findings(table).collect()
     for i, own in enumerate(expected.values()):
         assert sorted((r.prefix.split("-")[-1], r.candidate) for r in found if r.doc_id == i) == sorted(own)
+
+
+def test_chains_of_near_copies_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK", 5)
+    monkeypatch.setattr(jaccard_join, "CHUNK", 50)
+    # Invented texts: chains in which each text changes a few words of the one before, around passages that many share.
+    rng = random.Random(21)
+    word = lambda: f"w{rng.randrange(3000)}"
+    shared, texts = [word() for _ in range(30)], []
+    for _ in range(14):
+        text = [word() for _ in range(rng.choice([20, 60, 150]))]
+        if rng.random() < 0.7:
+            text[5:5] = shared
+        for _ in range(rng.randrange(1, 30)):
+            text = list(text)
+            for _ in range(rng.randrange(1, 4)):
+                text[rng.randrange(len(text))] = word()
+            texts.append(text)
+    rng.shuffle(texts)
+    sets = [{tuple(t[i : i + 2]) for i in range(len(t) - 1)} for t in texts]
+    group = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = rows(jaccard_join.link(table, length=2, percent=80))
+    assert [found[i].component_id for i in range(len(texts))] == group
+    assert len(texts) > 100 and 10 < len(set(group)) < len(texts) - 40
