@@ -9,9 +9,9 @@ link:
   the first few n-grams of that order.  Only those are joined on.
 * Length and position: at a shared n-gram, the positions before it cannot be
   shared, which bounds the intersection from above and the union from below.
-* Suffix: each set's n-grams fall in buckets, about as many as it has n-grams,
-  and the buckets with an odd number differ between two sets at most where
-  the sets do.
+* Suffix: each set's n-grams fall in buckets, a few times as many as similar
+  sets may differ by, and the buckets with an odd number differ between two
+  sets at most where the sets do.
 
 A pair that passes is verified once, on the whole texts.  Groups of near
 copies would still give every pair, so verification runs in two steps: first
@@ -55,13 +55,15 @@ def _set_hash(grams: np.ndarray) -> bytes:
     return tables.xxhash.xxh3_128_digest(grams.tobytes())
 
 
-def _parity(grams: np.ndarray) -> bytes:
+def _parity(grams: np.ndarray, percent: int) -> bytes:
     """One bit per bucket: whether an odd number of ``grams`` fall in it.
 
     The number of buckets is a power of two, so sets of different size are
-    compared by folding the longer bits.
+    compared by folding the longer bits.  Two unrelated sets differ in half of
+    the buckets, which is more than similar sets of their size may.
     """
-    width = min(WIDEST, max(64, 1 << (len(grams) - 1).bit_length())) if len(grams) else 64
+    apart = 2 * len(grams) * (100 - percent) // (100 + percent)
+    width = min(WIDEST, max(64, 1 << (3 * apart).bit_length()))
     odd = np.bincount((grams & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
@@ -105,7 +107,7 @@ def _profile(docs: DataFrame, length: int, percent: int, ranks: np.ndarray) -> D
                 rarest = grams[np.argsort(order[_cells(grams)], kind="stable")[:first]]
                 sizes.append(n)
                 sets.append(_set_hash(grams))
-                parity.append(_parity(grams))
+                parity.append(_parity(grams, percent))
                 firsts.append(rarest.view(np.int64))
             yield pa.record_batch(
                 {
@@ -120,13 +122,12 @@ def _profile(docs: DataFrame, length: int, percent: int, ranks: np.ndarray) -> D
     return docs.mapInArrow(profile, "id long, n long, set binary, parity binary, grams array<long>")
 
 
-def _shared_grams(heads: DataFrame, folder: str) -> DataFrame:
-    """The lists of the n-grams that several ``heads`` (id, n, parity, grams) have: gram, id, at, n, parity and size."""
+def _shared_grams(heads: DataFrame) -> DataFrame:
+    """The lists of the n-grams that several ``heads`` (id, grams) have: gram, id, at and size."""
     lists = heads.select("id", F.posexplode("grams").alias("at", "gram"))
     # Counted first, by n-gram alone: most have one member, and nothing else of theirs is moved.
     counts = lists.groupBy("gram").agg(F.count("*").alias("size")).where("size > 1")
-    shared = tables.written(lists.join(counts, "gram"), folder, "shared")
-    return shared.join(heads.select("id", "n", "parity"), "id")
+    return lists.join(counts, "gram")
 
 
 def _only(docs: DataFrame, members: DataFrame, key: str) -> DataFrame:
@@ -341,21 +342,21 @@ def link(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     docs = docs.select(tables.id_of().alias("id"), tables.text_bytes().alias("text"))
     profiles = tables.written(_profile(docs, length, percent, _count_cells(docs, length)), folder, "profiles")
     # Texts with the same set are one class.  Ids may repeat or be missing, so classes have numbers of their own.
-    classes = profiles.where("n > 0").groupBy("set").agg(F.min("id").alias("id"))
-    classes = tables.written(classes.withColumn("class", F.monotonically_increasing_id()), folder, "classes")
-    heads = profiles.where("n > 0").drop("id").dropDuplicates(["set"]).join(classes.select("set", F.col("class").alias("id")), "set")
-    heads = tables.written(heads.select("id", "n", "parity", "grams"), folder, "heads")
-    lists = tables.written(_shared_grams(heads, folder), folder, "lists")
-    met = tables.written(_with_centres(lists, percent), folder, "met")
+    first = [F.first(c).alias(c) for c in ("n", "parity", "grams")]
+    heads = profiles.where("n > 0").groupBy("set").agg(F.min("id").alias("first_id"), *first)
+    heads = tables.written(heads.withColumn("id", F.monotonically_increasing_id()), folder, "heads")
+    classes = heads.select("set", F.col("first_id").alias("id"), F.col("id").alias("class"))
+    sizes = heads.select("id", "n", "parity")
+    lists = tables.written(_shared_grams(heads), folder, "lists")
+    met = tables.written(_with_centres(lists.join(sizes, "id"), percent), folder, "met")
     pairs = met.select("a", "b").distinct()
     links = tables.written(_verified(pairs, _texts_of(pairs, classes, docs, length, folder, "first"), length, percent), folder, "links")
     joined = components(links)
     # Where no member met a centre, or all members of a block were centres, every pair has been tried.
-    open_lists = lists.join(met.select("gram").distinct(), "gram", "left_semi").union(
-        lists.where(F.col("size") > BLOCK).join(met.select("gram").distinct(), "gram", "left_anti")
-    )
+    grams = met.select("gram").union(lists.where(F.col("size") > BLOCK).select("gram")).distinct()
+    open_lists = lists.join(grams, "gram", "left_semi")
     open_lists = open_lists.join(joined.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    open_lists = tables.written(open_lists, folder, "open-lists")
+    open_lists = tables.written(open_lists.join(sizes, "id"), folder, "open-lists")
     more = tables.written(_between_components(open_lists, percent).join(pairs, ["a", "b"], "left_anti"), folder, "more")
     if not more.isEmpty():
         found = _verified(more, _texts_of(more, classes, docs, length, folder, "second"), length, percent)
