@@ -16,11 +16,12 @@ are screened against.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm import tables
@@ -145,12 +146,13 @@ def deduplicate(docs: DataFrame, batches: int = 2) -> DataFrame:
         resolved = tables.written(resolved, folder, f"resolved{k}")
         if k + 2 < len(bounds):
             snapshots.append(take_snapshot(resolved.where("new"), folder, f"snapshot{k}"))
-        loaded.append(resolved.select("digest", "keep_id", "n"))
-    groups = loaded[0]
-    for more in loaded[1:]:
-        groups = groups.union(more)
-    groups = groups.groupBy("digest").agg(F.min("keep_id").alias("keep_id"), F.sum("n").alias("group_size"))
-    return rows.join(groups, "digest").select(
+        loaded.append(resolved.select("digest", "keep_id", "n", F.lit(k).alias("batch")))
+    groups = functools.reduce(DataFrame.union, loaded)
+    # What a batch found in the snapshots decides which texts are one group; there is one row per text and batch.
+    size = F.sum("n").over(Window.partitionBy("digest", "keep_id"))
+    groups = groups.withColumn("group_size", size).drop("n")
+    batch = functools.reduce(lambda b, low: b + (F.col("id") > low).cast("int"), bounds[1:-1], F.lit(0))
+    return rows.withColumn("batch", batch).join(groups, ["digest", "batch"]).select(
         tables.given_id("id").alias("doc_id"),
         tables.given_id("keep_id").alias("keep_id"),
         "group_size",

@@ -12,6 +12,7 @@ more than any other of its source.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -93,17 +94,28 @@ def _plan(rows: DataFrame, weights: Sequence[float]) -> pd.DataFrame:
     return plan
 
 
-def mix_sources(
+@dataclass
+class Mix:
+    """A planned mix: the ``documents`` with their sizes and targets, and the ``blocks`` of words each shard takes.
+
+    ``blocks`` has a row per document in a block: shard, source number, slot
+    (the block's place among its source's), position (of the document), start
+    (of its words in the document) and words.
+    """
+
+    documents: DataFrame
+    blocks: DataFrame
+
+
+def mix_blocks(
     docs: DataFrame, weights: Sequence[float] = (5, 2, 1), block_words: int = 64, shards: int = 16, seed: int = 7
-) -> DataFrame:
-    """How many words of each of ``docs`` (doc_id, text, source) the mix takes.
+) -> Mix:
+    """Draw the blocks of words that each output shard takes from ``docs`` (doc_id, text, source).
 
     ``weights`` repeat over the sources in code-point order, NULL last.  The
     mix has as many words as the input; no source gives more than three times
-    what it has, nor does any text.  Returns one row per input row: doc_id,
-    size, source_size, target (both of its source) and taken, with repeats.
-    A text without words has size 0 and gives nothing.  The sources (one row
-    each) and their draws are planned on the driver.
+    what it has, nor does any text.  The sources (one row each) and their draws
+    are planned on the driver.
     """
     folder = tables.work_folder(docs, "mixing")
     rows = docs.select(tables.id_of().alias("id"), *_sizes())
@@ -126,28 +138,37 @@ def mix_sources(
     )
     # Long runs of slots are cut up before they are listed, so no row lists more than 65,536.
     run = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n") - 1) / 65536)))
-    runs = draws.withColumn("run", run).repartition("number", "shard", "run")
+    runs = draws.withColumn("run", run).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "number", "shard", "run")
     begin = F.col("first") + F.col("run") * 65536
     end = F.least(begin + 65535, F.col("first") + F.col("n") - 1)
     block_of = F.pandas_udf(_block, "long")
     uses = (
-        runs.select("number", "blocks", F.explode(F.sequence(begin, end)).alias("slot"))
-        .select("number", block_of("slot", "blocks", "number").alias("block"))
-        .groupBy("number", "block")
-        .agg(F.count("*").alias("times"))
+        runs.select("number", "shard", "blocks", F.explode(F.sequence(begin, end)).alias("slot"))
+        .select("number", "shard", "slot", block_of("slot", "blocks", "number").alias("block"))
     )
     # One row per source, like the weights themselves.
     rows = rows.join(F.broadcast(sources), rows["source"].eqNullSafe(sources["source"])).drop(rows["source"])
     at = F.col("before") - F.col("start")
     block = F.explode(F.sequence(F.floor(at / block_words), F.floor((at + F.col("size") - 1) / block_words)))
     parts = rows.where("size > 0").select("position", "number", at.alias("at"), "size", block.alias("block"))
-    inside = F.least(F.col("at") + F.col("size"), (F.col("block") + 1) * block_words) - F.greatest(
-        F.col("at"), F.col("block") * block_words
+    begins = F.greatest(F.col("at"), F.col("block") * block_words)
+    words = F.least(F.col("at") + F.col("size"), (F.col("block") + 1) * block_words) - begins
+    blocks = parts.hint("merge").join(uses, ["number", "block"]).select(
+        "shard", F.col("number").alias("source"), "slot", "position", (begins - F.col("at")).alias("start"), words.alias("words")
     )
-    taken = (
-        parts.join(uses, ["number", "block"]).groupBy("position").agg(F.sum(inside * F.col("times")).alias("taken"))
-    )
-    return rows.join(taken, "position", "left").select(
+    return Mix(rows, blocks)
+
+
+def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), **options) -> DataFrame:
+    """How many words of each of ``docs`` the blocks of :func:`mix_blocks` take.
+
+    Returns one row per input row: doc_id, size, source_size, target (both of
+    its source) and taken, with repeats.  A text without words has size 0 and
+    gives nothing.
+    """
+    mix = mix_blocks(docs, weights, **options)
+    taken = mix.blocks.groupBy("position").agg(F.sum("words").alias("taken"))
+    return mix.documents.join(taken, "position", "left").select(
         tables.given_id("id").alias("doc_id"),
         "size",
         "source_size",
@@ -166,9 +187,10 @@ def repeat_to_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1)) -> Data
     """
     folder = tables.work_folder(docs, "repeat-to-mix")
     columns = docs.columns
-    docs = tables.written(docs.withColumn("_row", F.monotonically_increasing_id()), folder, "rows")
-    sizes = docs.select("_row", F.xxhash64("doc_id", F.lit("order")).alias("_order"), *_sizes()).where("size > 0")
-    order = [F.col("source").isNull(), F.col("source"), F.col("_order"), F.col("_row")]
+    docs = tables.written(tables.numbered(docs), folder, "rows")
+    sizes = docs.select("row", "doc.doc_id", "doc.text", "doc.source")
+    sizes = sizes.select("row", F.xxhash64("doc_id", F.lit("order")).alias("order"), *_sizes()).where("size > 0")
+    order = [F.col("source").isNull(), F.col("source"), F.col("order"), F.col("row")]
     rows = tables.written(with_running_totals(sizes, order, "size", folder, "ranges"), folder, "places")
     plan = _plan(rows, weights)
     sources = docs.sparkSession.createDataFrame(
@@ -181,9 +203,9 @@ def repeat_to_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1)) -> Data
     last = F.col("target") - passes * F.col("source_size") - (F.col("before") - F.col("start"))
     whole = passes + (last >= F.col("size")).cast("int")
     part = F.when((last > 0) & (last < F.col("size")), F.array(last)).otherwise(F.array().cast("array<bigint>"))
-    taken = rows.select("_row", F.col("size").alias("_size"), F.explode(F.concat(F.array_repeat("size", whole), part)).alias("_words"))
+    taken = rows.select("row", "size", F.explode(F.concat(F.array_repeat("size", whole), part)).alias("words"))
     # Cut after each word, so that the white space between words stays.
-    words = F.split(F.col("text").cast("string"), r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    cut = F.array_join(F.slice(words, F.lit(1), F.col("_words").cast("int")), "")
-    text = F.when(F.col("_words") < F.col("_size"), cut).otherwise(F.col("text")).alias("text")
-    return docs.join(taken, "_row").select([text if c == "text" else F.col(c) for c in columns])
+    words = F.split(F.col("doc.text").cast("string"), r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    cut = F.array_join(F.slice(words, F.lit(1), F.col("words").cast("int")), "")
+    text = F.when(F.col("words") < F.col("size"), cut).otherwise(F.col("doc.text")).alias("text")
+    return docs.join(taken, "row").select([text if c == "text" else F.col("doc").getField(c).alias(c) for c in columns])

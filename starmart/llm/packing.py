@@ -11,6 +11,7 @@ again, until no sequence is saved.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import re
 import unicodedata
@@ -151,7 +152,7 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return bin_of, offset
 
 
-def pack(pieces: DataFrame, capacity: int = 4096, rounds: int = 4) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     """Place ``pieces`` (doc_id, piece, length from 1 to ``capacity``) into sequences.
 
     Returns the given columns with sequence_id and offset; the pieces of a
@@ -165,7 +166,7 @@ def pack(pieces: DataFrame, capacity: int = 4096, rounds: int = 4) -> DataFrame:
 
     def spread(df: DataFrame, number: int, rows: int) -> DataFrame:
         parts = -(-rows // PARTITION_SIZE)
-        part = F.pmod(F.xxhash64("doc_id", "piece", F.lit(number)), F.lit(max(1, parts)))
+        part = F.pmod(F.xxhash64(*columns, F.monotonically_increasing_id(), F.lit(number)), F.lit(max(1, parts)))
         return df.withColumn("part", part + number * 2**32)
 
     def place(rows: pd.DataFrame) -> pd.DataFrame:
@@ -183,7 +184,7 @@ def pack(pieces: DataFrame, capacity: int = 4096, rounds: int = 4) -> DataFrame:
 
     rows = pieces.count()
     done, waiting, before = [], pieces, None
-    for number in range(rounds):
+    for number in itertools.count():
         packed = spread(waiting, number, rows).groupBy("part").applyInPandas(place, schema)
         packed = tables.written(packed, folder, f"round{number}")
         used, open_rows, open_bins = packed.agg(
@@ -194,7 +195,7 @@ def pack(pieces: DataFrame, capacity: int = 4096, rounds: int = 4) -> DataFrame:
         if before is not None and used >= before[1]:
             done.append(before[0])
             break
-        if not open_rows or rows <= PARTITION_SIZE or number == rounds - 1:
+        if not open_rows or rows <= PARTITION_SIZE:
             done.append(packed)
             break
         done.append(packed.where("not freed"))

@@ -33,6 +33,14 @@ def work_folder(df: DataFrame, job: str) -> str:
     return session.run_dir(df.sparkSession, job)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """Each row of ``df`` as a struct ``doc`` with a number ``row``, so that no column's name can clash.
+
+    The numbers are settled once the result is written.
+    """
+    return df.select(F.struct(*[df[f"`{c}`"] for c in df.columns]).alias("doc"), F.monotonically_increasing_id().alias("row"))
+
+
 def id_of(name: str = "doc_id") -> Column:
     """The row id as a long, with ``NO_ID`` for NULL."""
     return F.coalesce(F.col(name).cast("long"), F.lit(NO_ID))

@@ -145,6 +145,49 @@ def test_mix_meets_targets_and_repeats(docs):
         assert abs(r.taken - r.target) <= 24
 
 
+def test_each_shard_of_a_mix_takes_the_blocks_drawn_for_it(docs, monkeypatch):
+    def shards(mix):
+        taken = mix.blocks.collect()
+        assert len({(r.shard, r.source, r.slot, r.position, r.start) for r in taken}) == len(taken)
+        slots = {}
+        for r in taken:
+            slots.setdefault((r.shard, r.source), set()).add(r.slot)
+        return {key: len(own) for key, own in slots.items()}
+
+    drawn = []
+    monkeypatch.setattr(mixing, "draw", lambda *a, draw=mixing.draw: drawn.append(draw(*a)) or drawn[-1])
+    first, other = (shards(mixing.mix_blocks(docs, block_words=8, shards=4, seed=seed)) for seed in (1, 2))
+    for found, counts in zip((first, other), drawn, strict=True):
+        assert found == {(k, s): n for k, row in enumerate(counts) for s, n in enumerate(row) if n}
+    assert first != other
+
+
+def test_filters_of_snapshots_decide_what_is_a_copy(docs, monkeypatch):
+    whole = rows(exact_dedup.deduplicate(docs))
+    monkeypatch.setattr(exact_dedup, "screen", lambda groups, snapshot: groups.select("digest", "first_id").limit(0))
+    assert sum(r.kept for r in rows(exact_dedup.deduplicate(docs)).values()) > sum(r.kept for r in whole.values())
+
+
+def test_tokens_of_words_are_those_of_the_whole_text(spark):
+    import os
+    import zlib
+
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = [*made_up_texts(), "Don't stop, e.g. at 3.14!", "A.B,c d. e,\nf", "<|endoftext|> X", "ÀÉ ﬁ 漢字 x\u200by"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.piece): r for r in packing.tokenised(table, file, capacity=1000).collect()}
+    tokenizer = Tokenizer.from_file(file)
+    for k, text in enumerate(texts):
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+        for piece, start in enumerate(range(0, len(ids), 1000)):
+            own = np.array(ids[start : start + 1000], "<u4")
+            r = found.pop((k, piece))
+            assert (r.start, r.length, r.ids_crc32) == (start, len(own), zlib.crc32(own.tobytes()))
+    assert not found
+
+
 def test_permutation_reaches_every_index_once():
     for size in (1, 2, 3, 100, 1025):
         n = np.full(size, size)
@@ -199,6 +242,9 @@ def test_shards_are_contiguous_and_balanced(docs):
     assert [r.shard for r in found] == sorted(r.shard for r in found)
     for k in {r.shard for r in found}:
         assert [r.slot for r in found if r.shard == k] == list(range(sum(r.shard == k for r in found)))
+    sizes = [len((t or "").encode()) + 1 for t in texts_of(docs).values()]
+    held = [sum(r["size"] for r in found if r.shard == k) for k in range(4)]
+    assert sum(held) == sum(sizes) and all(abs(h - sum(sizes) / 4) <= max(sizes) for h in held)
 
 
 def test_toxicity_ignores_which_group_is_named(spark):
