@@ -16,7 +16,7 @@ link:
 A pair that passes is verified once, on the whole texts.  Groups of near
 copies would still give every pair, so verification runs in two steps: first
 each candidate against one centre per group, then only the pairs between
-classes that are not yet connected.  The groups are the same as if every pair
+classes that are not yet connected, after a suffix filter of more buckets.  The groups are the same as if every pair
 had been verified.
 
 The order comes from a count of all n-grams in a fixed number of cells
@@ -39,8 +39,10 @@ from starmart.operators.components import components
 CELLS = 1 << 18
 # Members of one n-gram's list that are compared in one task.
 BLOCK = 4096
-# Buckets of the suffix filter, at most.
-WIDEST = 4096
+# Buckets of the suffix filter: so many for each n-gram that similar sets may differ by, up to a limit.
+COARSE, FINE, WIDEST = 3, 8, 8192
+# Pairs handed on at a time.
+PAIRS = 1_000_000
 # Rows whose lists are searched together.
 CHUNK = 100_000
 
@@ -55,15 +57,16 @@ def _set_hash(grams: np.ndarray) -> bytes:
     return tables.xxhash.xxh3_128_digest(grams.tobytes())
 
 
-def _parity(grams: np.ndarray, percent: int) -> bytes:
+def _parity(grams: np.ndarray, percent: int, buckets: int) -> bytes:
     """One bit per bucket: whether an odd number of ``grams`` fall in it.
 
     The number of buckets is a power of two, so sets of different size are
-    compared by folding the longer bits.  Two unrelated sets differ in half of
-    the buckets, which is more than similar sets of their size may.
+    compared by folding the longer bits.  With ``COARSE`` buckets unrelated sets
+    differ in more of them than similar sets may; with ``FINE`` ones, sets that
+    are a little less similar than asked do too.
     """
     apart = 2 * len(grams) * (100 - percent) // (100 + percent)
-    width = min(WIDEST, max(64, 1 << (3 * apart).bit_length()))
+    width = min(WIDEST, max(64, 1 << (buckets * apart).bit_length()))
     odd = np.bincount((grams & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
@@ -93,13 +96,13 @@ def _count_cells(docs: DataFrame, length: int) -> np.ndarray:
 
 
 def _profile(docs: DataFrame, length: int, percent: int, ranks: np.ndarray) -> DataFrame:
-    """Per text: id, set size and hash, parity bits, and its rarest n-grams in order."""
+    """Per text: id, set size and hash, two sets of parity bits, and its rarest n-grams in order."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = shared.value
         for batch in batches:
-            sizes, sets, parity, firsts = [], [], [], []
+            sizes, sets, coarse, fine, firsts = [], [], [], [], []
             for text in batch["text"].to_pylist():
                 grams = shingles(text, length)
                 n = len(grams)
@@ -107,19 +110,21 @@ def _profile(docs: DataFrame, length: int, percent: int, ranks: np.ndarray) -> D
                 rarest = grams[np.argsort(order[_cells(grams)], kind="stable")[:first]]
                 sizes.append(n)
                 sets.append(_set_hash(grams))
-                parity.append(_parity(grams, percent))
+                coarse.append(_parity(grams, percent, COARSE))
+                fine.append(_parity(grams, percent, FINE))
                 firsts.append(rarest.view(np.int64))
             yield pa.record_batch(
                 {
                     "id": batch["id"],
                     "n": pa.array(sizes, pa.int64()),
                     "set": pa.array(sets, pa.binary()),
-                    "parity": pa.array(parity, pa.binary()),
+                    "coarse": pa.array(coarse, pa.binary()),
+                    "fine": pa.array(fine, pa.binary()),
                     "grams": pa.array(firsts, pa.list_(pa.int64())),
                 }
             )
 
-    return docs.mapInArrow(profile, "id long, n long, set binary, parity binary, grams array<long>")
+    return docs.mapInArrow(profile, "id long, n long, set binary, coarse binary, fine binary, grams array<long>")
 
 
 def _shared_grams(heads: DataFrame) -> DataFrame:
@@ -219,20 +224,20 @@ def _with_centres(lists: DataFrame, percent: int) -> DataFrame:
     return lists.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(search, "a long, b long, gram long")
 
 
-def _between_components(lists: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs (a, b) of ``lists`` that may link and lie in two components.
+def _between_components(lists: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (a, b) of ``lists`` that may link and lie in two components; ``sizes`` has each id's n and parity.
 
     Most lists that still have two components are a large group and a few other
     members.  Only the others are copied to every block of the group, so the
     rows grow with the lists and not with the square of the group.
     """
-    sizes = lists.groupBy("gram", "component").agg(F.count("*").alias("members"))
-    sizes = sizes.groupBy("gram").agg(
+    groups = lists.groupBy("gram", "component").agg(F.count("*").alias("members"))
+    groups = groups.groupBy("gram").agg(
         F.max_by("component", F.struct("members", "component")).alias("main"),
         F.max("members").alias("inside"),
         (F.sum("members") - F.max("members")).alias("outside"),
     )
-    rows = lists.join(sizes.where("outside > 0"), "gram")
+    rows = lists.join(groups.where("outside > 0"), "gram")
     of = lambda number: F.ceil(F.col(number) / BLOCK).cast("int")
     mine = lambda number: F.pmod(F.xxhash64("id"), of(number)).cast("int")
     every = lambda number: F.sequence(F.lit(0), of(number) - 1)
@@ -245,22 +250,25 @@ def _between_components(lists: DataFrame, percent: int) -> DataFrame:
     with_main = F.transform(every("inside"), lambda b: place(b, own, F.lit(0)))
     main = F.transform(every("outside"), lambda o: place(mine("inside"), o, F.lit(1)))
     places = F.when(F.col("component") == F.col("main"), main).otherwise(F.concat(among, with_main))
-    rows = rows.select("gram", "id", "n", "at", "parity", "component", F.inline(places))
+    rows = rows.select("gram", "id", "at", "component", F.inline(places)).join(sizes, "id")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for x in _whole_groups(batches, ["gram", "low", "high"], 1):
             rows, side = _Lists(x, percent), x["side"]
             right = np.flatnonzero(side > 0)
-            first, second = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-            for i in np.flatnonzero(side != 1):
+            held: list[tuple[np.ndarray, np.ndarray]] = []
+            lefts = np.flatnonzero(side != 1)
+            for i in lefts:
                 others = right[x["component"][right] != x["component"][i]]
                 if side[i] == 2:
                     others = others[others > i]
                 others = others[rows.may_link(np.full(len(others), i), others)]
-                first.append(np.full(len(others), i))
-                second.append(others)
-            a, b = x["id"][np.concatenate(first)], x["id"][np.concatenate(second)]
-            yield pa.record_batch({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+                if len(others):
+                    held.append((np.full(len(others), x["id"][i]), x["id"][others]))
+                if held and (i == lefts[-1] or sum(len(a) for a, _ in held) >= PAIRS):
+                    a, b = (np.concatenate(part) for part in zip(*held, strict=True))
+                    held = []
+                    yield pa.record_batch({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
     keys = ["gram", "low", "high"]
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(search, "a long, b long").distinct()
@@ -342,13 +350,13 @@ def link(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     docs = docs.select(tables.id_of().alias("id"), tables.text_bytes().alias("text"))
     profiles = tables.written(_profile(docs, length, percent, _count_cells(docs, length)), folder, "profiles")
     # Texts with the same set are one class.  Ids may repeat or be missing, so classes have numbers of their own.
-    first = [F.first(c).alias(c) for c in ("n", "parity", "grams")]
+    first = [F.first(c).alias(c) for c in ("n", "coarse", "fine", "grams")]
     heads = profiles.where("n > 0").groupBy("set").agg(F.min("id").alias("first_id"), *first)
     heads = tables.written(heads.withColumn("id", F.monotonically_increasing_id()), folder, "heads")
     classes = heads.select("set", F.col("first_id").alias("id"), F.col("id").alias("class"))
-    sizes = heads.select("id", "n", "parity")
+    sizes = lambda parity: heads.select("id", "n", F.col(parity).alias("parity"))
     lists = tables.written(_shared_grams(heads), folder, "lists")
-    met = tables.written(_with_centres(lists.join(sizes, "id"), percent), folder, "met")
+    met = tables.written(_with_centres(lists.join(sizes("coarse"), "id"), percent), folder, "met")
     pairs = met.select("a", "b").distinct()
     links = tables.written(_verified(pairs, _texts_of(pairs, classes, docs, length, folder, "first"), length, percent), folder, "links")
     joined = components(links)
@@ -356,8 +364,8 @@ def link(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     grams = met.select("gram").union(lists.where(F.col("size") > BLOCK).select("gram")).distinct()
     open_lists = lists.join(grams, "gram", "left_semi")
     open_lists = open_lists.join(joined.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    open_lists = tables.written(open_lists.join(sizes, "id"), folder, "open-lists")
-    more = tables.written(_between_components(open_lists, percent).join(pairs, ["a", "b"], "left_anti"), folder, "more")
+    open_lists = tables.written(open_lists, folder, "open-lists")
+    more = tables.written(_between_components(open_lists, sizes("fine"), percent).join(pairs, ["a", "b"], "left_anti"), folder, "more")
     if not more.isEmpty():
         found = _verified(more, _texts_of(more, classes, docs, length, folder, "second"), length, percent)
         joined = components(links.union(tables.written(found, folder, "more-links")))
