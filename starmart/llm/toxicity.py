@@ -13,7 +13,7 @@ is trained in memory; scoring is one pass over the texts without a shuffle.
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -35,11 +35,24 @@ IDENTITY_TERMS = [
     ["gay", "straight", "lesbian", "bisexual", "transgender"],
     ["immigrants", "refugees", "foreigners", "natives"],
     ["disabled", "deaf", "blind", "elderly", "young"],
+    # German
+    ["frauen", "männer", "mädchen", "jungen"],
+    ["muslime", "christen", "juden", "buddhisten", "atheisten"],
+    ["einwanderer", "flüchtlinge", "ausländer"],
+    # French
+    ["femmes", "hommes", "filles", "garçons"],
+    ["musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées"],
+    ["immigrés", "réfugiés", "étrangers"],
+    # Spanish
+    ["mujeres", "hombres", "chicas", "chicos"],
+    ["musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"],
+    ["inmigrantes", "refugiados", "extranjeros"],
 ]
 
 # ASCII letters in lower case; ASCII punctuation, digits and controls as blanks.
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or 97 <= c <= 122 else 32 for c in range(256))
 _BEGINNINGS = (4, 5, 6)
+FOLDS = 3  # of the labelled sample, left out in turn
 
 
 @dataclass
@@ -81,58 +94,37 @@ def fit(
     identity_terms: list[list[str]] = IDENTITY_TERMS,
     max_features: int = 4000,
     penalty: float = 1.0,
+    decays: tuple[float, ...] = (1e-5, 1e-6, 1e-4, 1e-3),
 ) -> ToxicityModel:
     """Train on ``labelled`` (text, label 0 or 1), a sample of bounded size.
 
     Feature counts are summed in Spark; the features most associated with the
     label (at most ``max_features``) and the sample's feature lists come to
-    the driver.  Rows without a label are ignored.  Without any row of either
-    label there is nothing to learn and every score is 0.
+    the driver.  Of ``decays``, how strongly weights are drawn to zero, the one
+    that predicts left-out folds of the sample best is used (the first, if they
+    tie or no fold can be left out); features are chosen anew without each fold.
+    Rows without a label are ignored.  Without any row of either label there is
+    nothing to learn and every score is 0.
     """
     folder = tables.work_folder(labelled, "toxicity")
     rows = labelled.where("label is not null").select(
-        tables.text_bytes().alias("text"), F.col("label").cast("int").alias("label")
+        tables.text_bytes().alias("text"),
+        (F.col("label") > 0).cast("int").alias("label"),
+        # Copies of a text share a fold, so none is judged by a model that has seen it.
+        F.pmod(F.xxhash64(tables.text_bytes()), F.lit(FOLDS)).cast("int").alias("fold"),
     )
     rows = tables.written(rows, folder, "sample")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen = {0: Counter(), 1: Counter()}
-            for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist(), strict=True):
-                seen[int(label > 0)].update(features(text))
-            for label, found in seen.items():
-                yield pa.record_batch(
-                    {
-                        "feature": pa.array(list(found), pa.binary()),
-                        "label": pa.array([label] * len(found), pa.int32()),
-                        "n": pa.array(list(found.values()), pa.int64()),
-                    }
-                )
-
-    sizes = {r["label"]: r["n"] for r in rows.groupBy((F.col("label") > 0).alias("label")).agg(F.count("*").alias("n")).collect()}
-    toxic, clean = sizes.get(True, 0), sizes.get(False, 0)
-    if not toxic or not clean:
+    sizes = rows.groupBy("fold", "label").agg(F.count("*").alias("n")).collect()
+    # The share of toxic texts without each fold, and without none (FOLDS).
+    shares = {}
+    for left_out in range(FOLDS + 1):
+        toxic, total = (sum(r["n"] for r in sizes if r["fold"] != left_out and r["label"] >= least) for least in (1, 0))
+        if 0 < toxic < total:
+            shares[left_out] = toxic / total
+    if FOLDS not in shares:
         return ToxicityModel({}, -50.0)
-    base = toxic / (toxic + clean)
-    counts = (
-        rows.mapInArrow(count, "feature binary, label int, n long")
-        .groupBy("feature")
-        .agg(
-            F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("a"),
-            F.sum("n").alias("n"),
-        )
-        .where("n >= 3")
-    )
-    counts = tables.written(counts, folder, "features")
-    # Chance alone gives one feature in so many this gain.
-    least = math.log(max(2, counts.count()))
-    # Likelihood ratio of "the label depends on the feature" against "it does not".
-    rate = F.col("a") / F.col("n")
-    gain = F.when(rate > 0, F.col("a") * F.log(rate / base)).otherwise(0.0) + F.when(
-        rate < 1, (F.col("n") - F.col("a")) * F.log((1 - rate) / (1 - base))
-    ).otherwise(0.0)
-    chosen = counts.select("feature", gain.alias("gain")).where(F.col("gain") > least).orderBy(F.desc("gain"), "feature")
-    vocabulary = {bytes(r["feature"]): i for i, r in enumerate(chosen.limit(max_features).collect())}
+    chosen = _chosen_features(rows, shares, max_features, folder)
+    vocabulary = {f: i for i, f in enumerate(sorted(set().union(*chosen.values())))}
     swaps = _swaps(identity_terms)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,31 +135,84 @@ def fit(
             yield pa.record_batch(
                 {
                     "label": batch["label"],
+                    "fold": batch["fold"],
                     "ids": pa.array([ids(t) for t in texts], pa.list_(pa.int32())),
                     "other": pa.array([None if t is None else ids(t) for t in swapped], pa.list_(pa.int32())),
                 }
             )
 
-    sample = rows.mapInArrow(encode, "label int, ids array<int>, other array<int>").toArrow().to_pydict()
-    weights, bias = _train(sample["label"], sample["ids"], sample["other"], len(vocabulary), penalty)
-    return ToxicityModel({f: float(weights[i]) for f, i in vocabulary.items()}, bias)
+    sample = rows.mapInArrow(encode, "label int, fold int, ids array<int>, other array<int>").toPandas()
+    known = {k: np.isin(np.arange(len(vocabulary)), [vocabulary[f] for f in own]) for k, own in chosen.items()}
+    losses = np.zeros(len(decays))
+    for left_out in shares.keys() - {FOLDS}:
+        seen, unseen = sample[sample["fold"] != left_out], sample[sample["fold"] == left_out]
+        losses += [_loss(unseen, *_train(seen, known[left_out], penalty, decay)) for decay in decays]
+    weights, bias = _train(sample, known[FOLDS], penalty, decays[int(losses.argmin())])
+    return ToxicityModel({f: float(weights[vocabulary[f]]) for f in chosen[FOLDS]}, bias)
+
 
+def _chosen_features(rows: DataFrame, shares: dict[int, float], most: int, folder: str) -> dict[int, list[bytes]]:
+    """The features most associated with the label, without each fold in ``shares``."""
 
-def _train(labels, ids, other, n_features: int, penalty: float, steps: int = 600) -> tuple[np.ndarray, float]:
-    """Logistic regression with a squared penalty on counterfactual score changes."""
-    y = (np.array(labels) > 0).astype(float)
-    flat = lambda lists: (np.repeat(np.arange(len(lists)), [len(x) for x in lists]), np.array([i for x in lists for i in x], np.int64))
-    row, col = flat(ids)
-    pairs = [(a, b) for a, b in zip(ids, other, strict=True) if b is not None]
-    r1, c1 = flat([a for a, _ in pairs])
-    r2, c2 = flat([b for _, b in pairs])
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen = defaultdict(Counter)
+            for text, label, fold in zip(*(batch[c].to_pylist() for c in ("text", "label", "fold")), strict=True):
+                seen[label, fold].update(features(text))
+            for (label, fold), found in seen.items():
+                yield pa.record_batch(
+                    {
+                        "feature": pa.array(list(found), pa.binary()),
+                        "label": pa.array([label] * len(found), pa.int32()),
+                        "fold": pa.array([fold] * len(found), pa.int32()),
+                        "n": pa.array(list(found.values()), pa.int64()),
+                    }
+                )
+
+    total = lambda k, least: F.sum(F.when((F.col("fold") != k) & (F.col("label") >= least), F.col("n")).otherwise(0))
+    counts = (
+        rows.mapInArrow(count, "feature binary, label int, fold int, n long")
+        .groupBy("feature")
+        .agg(*[total(k, 1).alias(f"toxic{k}") for k in shares], *[total(k, 0).alias(f"n{k}") for k in shares])
+        .where(f"n{FOLDS} >= 3")
+    )
+    counts = tables.written(counts, folder, "features")
+    kinds = counts.agg(*[F.count_if(F.col(f"n{k}") >= 3).alias(f"n{k}") for k in shares]).first()
+    chosen = {}
+    for k, share in shares.items():
+        # Likelihood ratio of "the label depends on the feature" against "it does not".
+        toxic, n = F.col(f"toxic{k}"), F.col(f"n{k}")
+        gain = F.when(toxic > 0, toxic * F.log(toxic / n / share)).otherwise(0.0) + F.when(
+            toxic < n, (n - toxic) * F.log((1 - toxic / n) / (1 - share))
+        ).otherwise(0.0)
+        # Chance alone gives one feature in so many this gain.
+        least = math.log(max(2, kinds[f"n{k}"]))
+        found = counts.where(n >= 3).select("feature", gain.alias("gain")).where(F.col("gain") > least)
+        chosen[k] = [bytes(r["feature"]) for r in found.orderBy(F.desc("gain"), "feature").limit(most).collect()]
+    return chosen
+
+
+def _flat(lists, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each list and its features, for those in ``known``."""
+    row = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
+    col = np.concatenate([np.empty(0, np.int64), *lists]).astype(np.int64)
+    return row[known[col]], col[known[col]]
+
+
+def _train(sample: pd.DataFrame, known: np.ndarray, penalty: float, decay: float, steps: int = 600) -> tuple[np.ndarray, float]:
+    """Logistic regression on the ``known`` features with a squared penalty on counterfactual score changes."""
+    y, n_features = sample["label"].to_numpy(float), len(known)
+    row, col = _flat(sample["ids"], known)
+    pairs = sample[sample["other"].notna()]
+    r1, c1 = _flat(pairs["ids"], known)
+    r2, c2 = _flat(pairs["other"], known)
     w, bias = np.zeros(n_features), math.log(y.mean() / (1 - y.mean()))
     m, v = np.zeros(n_features + 1), np.zeros(n_features + 1)
     for step in range(1, steps + 1):
         z = bias + np.bincount(row, w[col], len(y))
         off = (1 / (1 + np.exp(-np.clip(z, -50, 50))) - y) / len(y)
-        g = np.bincount(col, off[row], n_features) + 1e-5 * w
-        if pairs:
+        g = np.bincount(col, off[row], n_features) + decay * w
+        if len(pairs):
             change = np.bincount(r1, w[c1], len(pairs)) - np.bincount(r2, w[c2], len(pairs))
             change *= 2 * penalty / len(pairs)
             g += np.bincount(c1, change[r1], n_features) - np.bincount(c2, change[r2], n_features)
@@ -178,6 +223,13 @@ def _train(labels, ids, other, n_features: int, penalty: float, steps: int = 600
     return w, float(bias)
 
 
+def _loss(sample: pd.DataFrame, weights: np.ndarray, bias: float) -> float:
+    """How badly the weights predict the labels of ``sample``: the negative log-likelihood."""
+    row, col = _flat(sample["ids"], np.ones(len(weights), bool))
+    z = bias + np.bincount(row, weights[col], len(sample))
+    return float(np.logaddexp(0, np.where(sample["label"] > 0, -z, z)).sum())
+
+
 def score(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """Per row of ``docs``: doc_id, score (0 to 1) and predicted (1 from ``threshold`` on).
 

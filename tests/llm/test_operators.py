@@ -237,6 +237,19 @@ def test_packing_is_gapless_and_near_its_bound(spark):
     assert bound <= len(bins) <= bound + 3
 
 
+def test_toxicity_settings_are_those_that_predict_unseen_texts(spark):
+    # Invented insults, made up for the test.
+    texts = [(f"{g} sind abschaum {k}", 1) for k in range(30) for g in ("Frauen", "Frauen", "Männer")]
+    texts += [(f"{g} lesen buch {k}", 0) for k in range(30) for g in ("Männer", "Männer", "Frauen")]
+    table = spark.createDataFrame(texts, "text string, label int")
+    chosen, weak, useless = (toxicity.fit(table, decays=d) for d in ((10.0, 1e-5), (1e-5,), (10.0,)))
+    assert chosen.bias == pytest.approx(weak.bias, abs=1e-4) and chosen.weights == pytest.approx(weak.weights, abs=1e-4)
+    assert abs(useless.weights[b"abschaum"]) < chosen.weights[b"abschaum"] / 2
+    assert chosen.score(b"abschaum") > 0.7 > 0.3 > chosen.score(b"buch")
+    few = spark.createDataFrame([("vile", 1), ("kind", 0)] * 3, "text string, label int")
+    assert toxicity.fit(few).score(b"vile") > 0.5 > toxicity.fit(few).score(b"kind")
+
+
 def test_shards_are_contiguous_and_balanced(docs):
     found = sorted(sharding.shard(docs, shards=4).collect(), key=lambda r: (r.doc_id is None, r.doc_id))
     assert [r.shard for r in found] == sorted(r.shard for r in found)
