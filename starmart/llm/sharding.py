@@ -41,12 +41,17 @@ def shard(docs: DataFrame, shards: int = 16) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = 16) -> None:
-    """Write the rows of ``docs`` to ``path`` with one folder per shard, in shard order."""
+    """Write the rows of ``docs`` to ``path`` with one folder per shard, in shard order.
+
+    Every row is written once, repeated ones too.  A column named ``shard`` gives way to the shard.
+    """
     placed = shard(docs, shards).select(tables.id_of().alias("id"), "text_crc32", "shard", "slot")
     placed = placed.dropDuplicates(["id", "text_crc32"])
-    rows = docs.withColumns({"_id": tables.id_of(), "_crc": F.crc32(tables.text_bytes())})
-    rows = rows.join(placed, (F.col("_id") == placed["id"]) & (F.col("_crc") == placed["text_crc32"]))
-    kept = [rows[c] for c in docs.columns if c != "shard"]
-    rows.select(*kept, placed["shard"], placed["slot"].alias("_slot")).sort("shard", "_slot").drop("_slot").write.partitionBy(
-        "shard"
-    ).parquet(path)
+    # The row travels as one struct, so that no column's name can clash.
+    rows = docs.select(
+        F.struct(*[docs[f"`{c}`"] for c in docs.columns if c != "shard"]).alias("doc"),
+        tables.id_of().alias("id"),
+        F.crc32(tables.text_bytes()).alias("text_crc32"),
+    )
+    rows = rows.join(placed, ["id", "text_crc32"]).sort("shard", "slot")
+    rows.select("doc.*", "shard").write.partitionBy("shard").parquet(path)

@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -222,6 +223,18 @@ def test_suffix_tree_scores_are_probabilities(docs):
     assert suffix_tree._automaton(kept).score([[b"ab"]])[0] == pytest.approx(math.log10(expected), abs=1e-4)
 
 
+def test_base_scores_learn_from_training_texts_only(docs):
+    words = {d: [*re.findall(r"[^ \t-\r]+", re.sub("[A-Z]+", lambda m: m[0].lower(), t)), "\n"] for d, t in texts_of(docs).items()}
+    learned = Counter(w for d, own in words.items() if d is not None and d % 2 for w in own)
+    total, room = sum(learned.values()), sum(learned.values()) + 0.1 * (len(learned) + 1)
+    found = rows(suffix_tree.score(docs, F.coalesce(F.col("doc_id") % 2 == 1, F.lit(False))))
+    assert found.keys() == words.keys()
+    for d, own in words.items():
+        r = found[d]
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in learned for w in own), total)
+        assert r.base_score == pytest.approx(sum(math.log10((learned[w] + 0.1) / room) for w in own))
+
+
 def test_packing_is_gapless_and_near_its_bound(spark):
     rng = random.Random(3)
     pieces = [(i, 0, rng.choice([1, 7, 30, 50, 51, 64, 99, 100])) for i in range(500)] + [(1, 0, 50)] * 3
@@ -260,6 +273,16 @@ def test_shards_are_contiguous_and_balanced(docs):
     assert sum(held) == sum(sizes) and all(abs(h - sum(sizes) / 4) <= max(sizes) for h in held)
 
 
+def test_written_shards_hold_every_row_unchanged(docs, tmp_path):
+    named = docs.withColumns({"_id": F.lit("a"), "slot": F.col("n"), "text_crc32": F.lit(1)})
+    named = named.union(named.where("doc_id = 9"))  # a row loaded twice
+    sharding.write_shards(named, f"{tmp_path}/shards", shards=4)
+    back = docs.sparkSession.read.parquet(f"{tmp_path}/shards")
+    assert Counter(map(tuple, back.select(named.columns).collect())) == Counter(map(tuple, named.collect()))
+    last = {k: max(r.doc_id or 0 for r in back.where(F.col("shard") == k).collect()) for k in range(4)}
+    assert list(last.values()) == sorted(last.values())
+
+
 def test_toxicity_ignores_which_group_is_named(spark):
     # Invented sentences; every insult in them names one group more often than the other.
     toxic = [(f"{g} are vile scum {k}", 1) for k in range(40) for g in ("women", "women", "men")]
