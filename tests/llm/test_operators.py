@@ -20,9 +20,11 @@ from starmart.llm import (
     sharding,
     substring_dedup,
     suffix_tree,
+    tables,
     toxicity,
 )
 from starmart.llm.fuse_filter import FuseFilter
+from starmart.operators.components import _to_smallest
 
 SCHEMA = "doc_id long, text string, source string, id string, size int, n int"
 
@@ -136,6 +138,16 @@ def test_similar_texts_without_or_with_repeated_ids(spark):
     assert sorted(found, key=order) == sorted(expected, key=order)
 
 
+def test_similarity_join_sends_no_growing_table_whole_to_every_machine(spark, tmp_path):
+    # Invented texts, whose files are small enough for Spark to broadcast them.
+    texts = tables.written(spark.range(50).select("id", F.lit(b"one two three").alias("text")), str(tmp_path), "texts")
+    pairs = tables.written(spark.range(50).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")), str(tmp_path), "pairs")
+    found = jaccard_join._verified(pairs, texts, 2, 90)
+    assert found.count() == 49
+    for joined in (found, _to_smallest(pairs.toDF("u", "v"), True)):
+        assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_mix_meets_targets_and_repeats(docs):
     found = mixing.mix_sources(docs, weights=(5, 1), block_words=8)
     again = rows(mixing.mix_sources(docs, weights=(5, 1), block_words=8))
