@@ -40,6 +40,11 @@ def test_halves_match_in_any_order_and_wait_no_longer_than_told(spark, tmp_path)
     assert matched == [(1, 10, 0.5, "matched"), (2, 20, 0.5, "matched"), (2, 20, 0.5, "matched")]
     aside = sorted((r.order_id, r.customer_id or 0, r.product_id or 0, r.state) for r in read_table(spark, str(tmp_path / "unmatched")).collect())
     assert aside == [(3, 30, 0, "no_lines"), (4, 0, 7, "no_header"), (5, 0, 7, "no_header"), (5, 50, 0, "no_lines")]
+    # What waited is forgotten when its time is up.
+    waiting = {name: read_table(spark, str(tmp_path / "waiting" / name)) for name in ("rows", "clocks")}
+    last = waiting["clocks"].agg(F.max("stream_batch")).first()[0]
+    assert waiting["rows"].where(F.col("stream_batch") == last - 1).count() > 0
+    assert waiting["rows"].where(F.col("stream_batch") == last).count() == 0
 
 
 def _event(number, minutes, user=1, kind="view"):
