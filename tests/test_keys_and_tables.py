@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from conftest import data_root
 from starmart.operators.keys import with_row_keys, with_surrogate_key
+from starmart.operators.running import before_in_group
 from starmart.operators.tables import KeyViolation, append_table, merge_table
 from starmart.sources.readers import read_source
 
@@ -41,6 +42,17 @@ def test_row_keys_are_one_to_n_and_stable(spark):
     assert _pairs(a, "k") == _pairs(b, "k")
 
 
+def test_every_task_numbers_or_searches_one_bucket(spark):
+    rows = spark.range(8000).select(F.lit(1).alias("g"), "id", F.col("id").alias("v"))
+    results = [
+        before_in_group(rows, "g", ["id"], sums={"before": "v"}),
+    ]
+    for result in results:
+        sizes = [r["count"] for r in result.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(sizes) == 8
+        assert max(sizes) < 2000
+
+
 def test_append_creates_then_refuses_repeated_keys(spark, tmp_path):
     path = str(tmp_path / "dim")
     # Made-up supplier rows.
