@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from conftest import data_root
 from starmart.operators.keys import with_row_keys, with_surrogate_key
-from starmart.operators.running import before_in_group
+from starmart.operators.running import before_in_group, max_before
 from starmart.operators.tables import KeyViolation, append_table, merge_table
 from starmart.sources.readers import read_source
 
@@ -45,6 +45,7 @@ def test_row_keys_are_one_to_n_and_stable(spark):
 def test_every_task_numbers_or_searches_one_bucket(spark):
     rows = spark.range(8000).select(F.lit(1).alias("g"), "id", F.col("id").alias("v"))
     results = [
+        max_before(rows, "id", "v", "newest", buckets=8),
         before_in_group(rows, "g", ["id"], sums={"before": "v"}),
     ]
     for result in results:
