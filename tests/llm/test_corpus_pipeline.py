@@ -3,8 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from starmart.llm import mixing
 
 
 @pytest.mark.parametrize("stage", [corpus_pipeline.drop_exact_duplicates, corpus_pipeline.drop_near_duplicates])
@@ -36,3 +38,19 @@ def test_mix_meets_the_targets_with_very_long_documents(spark):
     total = 3 * (3000 + 19 * 7)
     assert all(abs(words[s] - total * w / 8) <= 1 for s, w in zip("abc", (5, 2, 1), strict=True))
     assert cut <= 3
+
+
+def test_each_shard_of_the_mix_takes_what_it_drew_from_each_source(spark, monkeypatch):
+    # Invented texts of ten words each.
+    rows = [(k, " ".join(f"{s}{k}_{i}" for i in range(10)), s) for s in "abc" for k in range(100)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    drawn = []
+    monkeypatch.setattr(mixing, "draw", lambda *a, draw=mixing.draw: drawn.append(draw(*a)) or drawn[-1])
+    for seed in (1, 2):
+        mixed = mixing.repeat_to_mix(table, block_words=20, shards=4, seed=seed)
+        parts = mixed.rdd.getNumPartitions() // 4
+        words = [[0] * 3 for _ in range(4)]
+        for r in mixed.withColumn("part", F.spark_partition_id()).collect():
+            words[r.part // parts]["abc".index(r.source)] += len(r.text.split())
+        assert all(abs(w - 20 * n) < 20 for own, counts in zip(words, drawn[-1], strict=True) for w, n in zip(own, counts, strict=True))
+    assert (drawn[0] != drawn[1]).any()
