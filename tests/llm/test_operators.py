@@ -226,6 +226,20 @@ def test_neighbours_agree_with_all_distances(spark):
     assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == 0][:2] == [7, 8]
 
 
+def test_tally_holds_few_keys_and_loses_no_count(monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_CHUNK", 100)
+    keys, tally, total = np.random.default_rng(4).integers(0, 1000, 5000).astype(np.uint64), suffix_tree.Tally(), np.zeros(1000, np.int64)
+    for some in np.split(keys, 500):
+        tally.add(some)
+        if tally.full:
+            found, counts = tally.take()
+            assert len(found) <= 210
+            total[found.astype(int)] += counts
+    found, counts = tally.take()
+    total[found.astype(int)] += counts
+    assert len(found) <= 210 and (total == np.bincount(keys.astype(int), minlength=1000)).all()
+
+
 def test_suffix_tree_scores_are_probabilities(docs):
     found = rows(suffix_tree.score(docs, F.lit(True)))
     assert all(math.isfinite(r.score) and r.score < 0 and r.n_known == r.n_tokens for r in found.values())
