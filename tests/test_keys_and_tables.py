@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 from conftest import data_root
-from starmart.operators.keys import with_row_keys, with_surrogate_key
+from starmart.operators.keys import with_file_keys, with_row_keys, with_surrogate_key
 from starmart.operators.running import before_in_group, max_before
 from starmart.operators.tables import KeyViolation, append_table, merge_table
 from starmart.sources.readers import read_source
@@ -42,6 +42,21 @@ def test_row_keys_are_one_to_n_and_stable(spark):
     assert _pairs(a, "k") == _pairs(b, "k")
 
 
+def test_keys_of_written_rows_are_one_to_n_without_moving_a_row(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    # Repeated and NULL rows, in several files, one of them empty.
+    rows = spark.range(3000, numPartitions=6).select(F.when(F.col("id") % 3 > 0, F.col("id") % 100).alias("v"), F.lit("x").alias("w"))
+    rows.write.partitionBy("v").parquet(path)
+    rows.drop("v").limit(0).write.mode("append").parquet(f"{path}/v=1")
+    table = spark.read.parquet(path)
+    assert table.count() == 3000
+    keyed = with_file_keys(table, "k", start=5)
+    assert sorted(r.k for r in keyed.select("k").collect()) == list(range(5, 3005))
+    assert keyed.drop("k").exceptAll(table).count() == 0
+    plan = keyed._jdf.queryExecution().optimizedPlan().toString()
+    assert "row_number" not in plan and "RepartitionByExpression" not in plan
+
+
 def test_every_task_numbers_or_searches_one_bucket(spark):
     rows = spark.range(8000).select(F.lit(1).alias("g"), "id", F.col("id").alias("v"))
     results = [

@@ -36,6 +36,26 @@ def test_a_batch_continues_the_keys_of_a_built_mart(build):
     assert None not in {r[1] for r in after}
 
 
+def test_a_build_numbers_its_facts_without_sorting_them(build, monkeypatch):
+    written = {}
+    replace = marts.replace_table
+
+    def noted(df, path, *args):
+        written[path] = df._jdf.queryExecution().optimizedPlan().toString()
+        replace(df, path, *args)
+
+    monkeypatch.setattr(marts, "replace_table", noted)
+    build.write_dimensions()
+    build.write_sales_fact()
+    build.write_product_fact()
+    build.write_customer_fact()
+    plans = [plan for path, plan in written.items() if "fact_" in path]
+    assert len(plans) == 3 and not any("row_number" in plan for plan in plans)
+    for name, key in (("fact_sales", "sales_id"), ("fact_product_sales", "fact_sales_id"), ("fact_customer_sales", "fact_customer_sales_id")):
+        keys = sorted(r[0] for r in build.table(name).select(key).collect())
+        assert keys and keys == list(range(1, len(keys) + 1))
+
+
 def test_a_load_stopped_before_it_is_published_repeats_no_key(build, monkeypatch):
     base, batch = _parts(build)
     build.write_dimensions()
