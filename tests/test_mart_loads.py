@@ -56,6 +56,21 @@ def test_a_build_numbers_its_facts_without_sorting_them(build, monkeypatch):
         assert keys and keys == list(range(1, len(keys) + 1))
 
 
+def test_a_batch_is_numbered_without_sorting_it(build, monkeypatch):
+    base, batch = _parts(build)
+    build.write_dimensions(orders=base[1])
+    build.write_sales_fact(*base)
+    plans, order_year = [], marts._with_order_year
+
+    def noted(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return order_year(rows)
+
+    monkeypatch.setattr(marts, "_with_order_year", noted)
+    assert build.append_sales_batch("2020-04", *batch)
+    assert len(plans) == 1 and "row_number" not in plans[0]
+
+
 def test_a_load_stopped_before_it_is_published_repeats_no_key(build, monkeypatch):
     base, batch = _parts(build)
     build.write_dimensions()
