@@ -49,9 +49,10 @@ def test_a_build_numbers_its_facts_without_sorting_them(build, monkeypatch):
     build.write_sales_fact()
     build.write_product_fact()
     build.write_customer_fact()
-    plans = [plan for path, plan in written.items() if "fact_" in path]
-    assert len(plans) == 3 and not any("row_number" in plan for plan in plans)
-    for name, key in (("fact_sales", "sales_id"), ("fact_product_sales", "fact_sales_id"), ("fact_customer_sales", "fact_customer_sales_id")):
+    build.write_supplier_fact()
+    plans = [plan for path, plan in written.items() if "fact" in path.removeprefix(build.warehouse)]
+    assert len(plans) == 6 and not any("row_number" in plan for plan in plans)
+    for name, key in (("fact_sales", "sales_id"), ("fact_product_sales", "fact_sales_id"), ("fact_customer_sales", "fact_customer_sales_id"), ("fact_supplier_purchases", "purchase_id")):
         keys = sorted(r[0] for r in build.table(name).select(key).collect())
         assert keys and keys == list(range(1, len(keys) + 1))
 
