@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import os
 import random
 import re
 from collections import Counter
@@ -182,7 +183,6 @@ def test_filters_of_snapshots_decide_what_is_a_copy(docs, monkeypatch):
 
 
 def test_tokens_of_words_are_those_of_the_whole_text(spark):
-    import os
     import zlib
 
     from tokenizers import Tokenizer
@@ -201,6 +201,23 @@ def test_tokens_of_words_are_those_of_the_whole_text(spark):
     assert not found
 
 
+def test_new_words_are_encoded_a_few_at_a_time():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        tokenizer = packing.WordTokenizer(f.read())
+    words = ["".join(chr(97 + n // 26**k % 26) for k in range(4)) for n in range(5000)]
+    expected = list(tokenizer.encode([" ".join(words).encode()]))
+    tokenizer._ids, inner, sizes = {}, tokenizer._letters, []
+
+    class Counted:
+        def encode_batch_fast(self, words, **options):
+            sizes.append(len(words))
+            return inner.encode_batch_fast(words, **options)
+
+    tokenizer._letters = Counted()
+    assert list(tokenizer.encode([" ".join(words).encode()])) == expected
+    assert sum(sizes) == 5000 and max(sizes) <= packing.ENCODED_WORDS
+
+
 def test_permutation_reaches_every_index_once():
     for size in (1, 2, 3, 100, 1025):
         n = np.full(size, size)
